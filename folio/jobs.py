@@ -10,8 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folio.operators import approx as AP
+from folio.operators import audience as AU
+from folio.operators import behaviour as B
+from folio.operators import quality as Q
 from folio.operators import reports as R
+from folio.operators import search as SE
 from folio.operators import summaries as A
+from folio.operators import traffic as TF
 from folio.tables import Tables
 
 
@@ -112,3 +118,198 @@ def top_titles_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten titles with most readers within each language."""
     t = Tables(spark, tables_dir)
     return R.top_titles_per_language(t.request_log, t.book, t.languages)
+
+
+# Audience breakdowns ---------------------------------------------------------------
+
+def language_supply_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's share of catalogue titles beside its share of titles read."""
+    t = Tables(spark, tables_dir)
+    return AU.language_supply_demand(t.book, t.languages, t.request_log)
+
+
+def gender_ratio_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct female and male registered readers per country."""
+    t = Tables(spark, tables_dir)
+    return AU.gender_ratio_by_country(t.request_log, t.app_user, t.countries)
+
+
+def reading_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading per ten-year age band of registered readers."""
+    t = Tables(spark, tables_dir)
+    return AU.reading_by_age(t.request_log, t.book, t.app_user)
+
+
+def reading_by_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readers and page reads per continent."""
+    t = Tables(spark, tables_dir)
+    return AU.reading_by_continent(t.request_log, t.country_continent)
+
+
+def favourite_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three most read categories per gender and per continent."""
+    t = Tables(spark, tables_dir)
+    return AU.favourite_categories(t.request_log, t.book_category, t.app_user, t.gender, t.country_continent)
+
+
+def book_completion_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Book length and completion of started books per gender."""
+    t = Tables(spark, tables_dir)
+    return AU.book_completion_by_gender(t.request_log, t.app_user, t.gender)
+
+
+def registered_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of page reads by registered users per country."""
+    t = Tables(spark, tables_dir)
+    return AU.registered_share_by_country(t.request_log, t.countries)
+
+
+def country_language_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page reads and readers by request country and book language."""
+    t = Tables(spark, tables_dir)
+    return AU.country_language_matrix(t.request_log, t.book, t.countries, t.languages)
+
+
+def reading_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readers, books and page reads per book category."""
+    t = Tables(spark, tables_dir)
+    return AU.reading_by_category(t.request_log, t.book_category)
+
+
+def new_users_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User registrations per day and gender."""
+    t = Tables(spark, tables_dir)
+    return AU.new_users_by_day(t.app_user, t.gender)
+
+
+def book_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readers, page reads, furthest page and first and last read per requested book."""
+    return AU.book_stats(Tables(spark, tables_dir).request_log)
+
+
+def shared_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles carried by more than one book."""
+    return AU.shared_titles(Tables(spark, tables_dir).book)
+
+
+# Traffic over time -----------------------------------------------------------------
+
+def daily_active_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readers, registered readers, page reads, searches and requests per day."""
+    return TF.daily_active_readers(Tables(spark, tables_dir).request_log)
+
+
+def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, page reads, searches and distinct clients per hour."""
+    return TF.hourly_traffic(Tables(spark, tables_dir).request_log)
+
+
+def daily_reading_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct titles and page reads per language and day."""
+    t = Tables(spark, tables_dir)
+    return TF.daily_reading_by_language(t.request_log, t.book, t.languages)
+
+
+def reader_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readers of each first-reading day who come back on the following six days."""
+    return TF.reader_retention(Tables(spark, tables_dir).request_log)
+
+
+def search_to_read_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of search sessions per day in which a page read follows a search."""
+    return TF.search_to_read_conversion(Tables(spark, tables_dir).request_log)
+
+
+# Reading behaviour -------------------------------------------------------------------
+
+def page_dwell_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from each page read to the client's next page read of the same book."""
+    return B.page_dwell_time(Tables(spark, tables_dir).request_log)
+
+
+def reading_time_by_reader(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reader's timed reading and time per unit of page size."""
+    return B.reading_time_by_reader(Tables(spark, tables_dir).request_log)
+
+
+def reading_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's page reads split into sessions at pauses over 30 minutes."""
+    return B.reading_sessions(Tables(spark, tables_dir).request_log)
+
+
+def session_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading sessions counted by their number of pages."""
+    return B.session_length_histogram(Tables(spark, tables_dir).request_log)
+
+
+def reader_behaviour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skim, back-step and break rates between consecutive pages per reader."""
+    return B.reader_behaviour(Tables(spark, tables_dir).request_log)
+
+
+def book_bounce_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each book's readers who read only one page of it."""
+    return B.book_bounce_rate(Tables(spark, tables_dir).request_log)
+
+
+def page_dropoff_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readers who got at least as far as each page of each book."""
+    return B.page_dropoff_curve(Tables(spark, tables_dir).request_log)
+
+
+def next_book_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves from one book to another between consecutive page reads."""
+    return B.next_book_transitions(Tables(spark, tables_dir).request_log)
+
+
+def search_then_read_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three titles most often read right after each search term."""
+    t = Tables(spark, tables_dir)
+    return B.search_then_read_titles(t.request_log, t.book)
+
+
+# Data quality --------------------------------------------------------------------------
+
+def log_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request log's data problems counted by kind."""
+    t = Tables(spark, tables_dir)
+    return Q.log_quality_report(t.request_log, t.book, t.app_user, t.countries)
+
+
+def duplicate_request_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request ids delivered more than once and whether the copies are identical."""
+    return Q.duplicate_request_ids(Tables(spark, tables_dir).request_log)
+
+
+def latest_user_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recent version of each registered user."""
+    return Q.latest_user_version(Tables(spark, tables_dir).app_user)
+
+
+def search_terms_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches per normalised term."""
+    return SE.search_terms_normalized(Tables(spark, tables_dir).request_log)
+
+
+# Approximate answers -------------------------------------------------------------------
+
+def approx_readers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct readers per country and title."""
+    t = Tables(spark, tables_dir)
+    return AP.approx_readers_by_country(t.request_log, t.book, t.countries)
+
+
+def approx_dwell_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile dwell time per book language."""
+    t = Tables(spark, tables_dir)
+    return AP.approx_dwell_quantiles(t.request_log, t.book, t.languages)
+
+
+def approx_top_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy-hitter search terms with their counts."""
+    return AP.approx_top_search_terms(Tables(spark, tables_dir).request_log)
+
+
+def approx_daily_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct page readers per day."""
+    return AP.approx_daily_readers(Tables(spark, tables_dir).request_log)
