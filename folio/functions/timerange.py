@@ -74,3 +74,18 @@ def day_row_count(df: DataFrame, time_column: str, prefix: str) -> DataFrame:
 def micros_between(start: Column, end: Column) -> Column:
     """Whole microseconds from `start` to `end` (both TIMESTAMP_NTZ)."""
     return F.timestamp_diff("MICROSECOND", start, end)
+
+
+# DuckDB statements of the default day_slice (latest month) and day_row_count (latest day)
+# over request_log.
+LATEST_MONTH_SLICE_SQL = """
+SELECT * FROM request_log
+WHERE created_at >= date_trunc('month', (SELECT max(created_at) FROM request_log))
+  AND created_at < date_trunc('month', (SELECT max(created_at) FROM request_log)) + INTERVAL 1 MONTH
+"""
+
+LATEST_DAY_COUNT_SQL = """
+SELECT COUNT(*) AS row_count FROM request_log
+WHERE created_at >= date_trunc('day', (SELECT max(created_at) FROM request_log))
+  AND created_at < date_trunc('day', (SELECT max(created_at) FROM request_log)) + INTERVAL 1 DAY
+"""

@@ -9,6 +9,10 @@ tables, on a stream's micro-batches, or on rows a test builds by hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from folio import schemas
+from folio.functions import timerange as TR
 
 from folio.operators import approx as AP
 from folio.operators import audience as AU
@@ -18,7 +22,7 @@ from folio.operators import reports as R
 from folio.operators import search as SE
 from folio.operators import summaries as A
 from folio.operators import traffic as TF
-from folio.tables import Tables
+from folio.tables import Tables, read_table
 
 
 def page_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,3 +317,26 @@ def approx_top_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_daily_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct page readers per day."""
     return AP.approx_daily_readers(Tables(spark, tables_dir).request_log)
+
+
+# Day slices -----------------------------------------------------------------------------
+
+def _latest(df: DataFrame, column: str, fmt: str) -> str:
+    value = df.agg(F.date_format(F.max(column), fmt)).first()[0]
+    if value is None:
+        raise ValueError(f"no {column} values to take a default period from")
+    return value
+
+
+def day_slice(spark: SparkSession, tables_dir: str, prefix: str | None = None, table: str = "request_log") -> DataFrame:
+    """Rows of `table` within a year, month or day prefix; by default the latest month present."""
+    df = read_table(spark, tables_dir, table)
+    column = schemas.TIME_COLUMN[table]
+    return TR.day_slice(df, column, prefix or _latest(df, column, "yyyy-MM"))
+
+
+def day_row_count(spark: SparkSession, tables_dir: str, prefix: str | None = None, table: str = "request_log") -> DataFrame:
+    """Rows of `table` within a year, month or day prefix; by default the latest day present."""
+    df = read_table(spark, tables_dir, table)
+    column = schemas.TIME_COLUMN[table]
+    return TR.day_row_count(df, column, prefix or _latest(df, column, "yyyy-MM-dd"))

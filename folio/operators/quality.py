@@ -103,3 +103,35 @@ DUPLICATE_REQUEST_IDS_SQL = """
 WITH v AS (SELECT *, COUNT(*) AS n FROM request_log GROUP BY ALL)
 SELECT id, CAST(SUM(n) AS BIGINT) AS copies, COUNT(*) = 1 AS identical FROM v GROUP BY id HAVING SUM(n) >= 2
 """
+
+
+def reconcile_day_counts(source: dict[str, DataFrame], warehouse: dict[str, DataFrame], first_day, last_day) -> DataFrame:
+    """Source and warehouse rows per (table, day) over [first_day, last_day], and the difference.
+
+    The guarded daily load skips a day that is already present, so rows that reach the
+    source after their day was loaded never arrive; ``missing_rows`` shows where.
+    Both sides are reduced to one count per day before they meet.
+    """
+    from folio import schemas
+    from folio.sources.archive import as_day
+
+    first, last = as_day(first_day), as_day(last_day)
+    parts = []
+    for table in ("book", "app_user", "request_log"):
+        t = schemas.TIME_COLUMN[table]
+
+        def per_day(df: DataFrame, col: str) -> DataFrame:
+            d = F.to_date(F.col(t))
+            return (df.where(d.between(F.lit(first), F.lit(last)))
+                      .groupBy(d.alias("day")).agg(F.count(F.lit(1)).alias(col)))
+
+        days = (source[table].sparkSession.range(1)
+                .select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")))
+        rows = (days.join(per_day(source[table], "source_rows"), "day", "left")
+                    .join(per_day(warehouse[table], "warehouse_rows"), "day", "left")
+                    .select(F.lit(table).alias("table_name"), "day",
+                            F.coalesce("source_rows", F.lit(0)).cast("long").alias("source_rows"),
+                            F.coalesce("warehouse_rows", F.lit(0)).cast("long").alias("warehouse_rows")))
+        parts.append(rows)
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return out.withColumn("missing_rows", F.col("source_rows") - F.col("warehouse_rows"))
