@@ -17,6 +17,8 @@ from folio.functions import timerange as TR
 from folio.operators import approx as AP
 from folio.operators import audience as AU
 from folio.operators import behaviour as B
+from folio.operators import graph as G
+from folio.operators import models as M
 from folio.operators import quality as Q
 from folio.operators import reports as R
 from folio.operators import search as SE
@@ -340,3 +342,20 @@ def day_row_count(spark: SparkSession, tables_dir: str, prefix: str | None = Non
     df = read_table(spark, tables_dir, table)
     column = schemas.TIME_COLUMN[table]
     return TR.day_row_count(df, column, prefix or _latest(df, column, "yyyy-MM-dd"))
+
+
+# Graphs and models -------------------------------------------------------------------------
+
+def reader_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients grouped by shared registered user ids."""
+    return G.reader_identity_groups(Tables(spark, tables_dir).request_log)
+
+
+def reader_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readers clustered on skim, backtrack and break rates, with outliers flagged."""
+    return M.reader_clusters(Tables(spark, tables_dir).request_log)
+
+
+def book_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unread books recommended to each reader by collaborative filtering."""
+    return M.book_recommendations(Tables(spark, tables_dir).request_log)

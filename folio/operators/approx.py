@@ -1,7 +1,10 @@
 """Approximate answers with bounded error and bounded memory per group, for fast dashboards.
 
 * distinct readers use HyperLogLog++ sketches (``approx_count_distinct``), merged across
-  tasks, instead of shipping every client id of a group to one task;
+  tasks, instead of shipping every client id of a group to one task. Spark's sketch has
+  no sparse mode, so a small group can lose a reader to a register collision (5 read as
+  4 is a 20% error); groups whose estimate is below `exact_below` are therefore counted
+  exactly, over only their own rows;
 * dwell quantiles use ``percentile_approx``, whose answers are values of the group;
 * heavy-hitter search terms use the frequent-items summary of Karp, Schenker and
   Papadimitriou (``DataFrame.stat.freqItems``), which keeps at most 1/support counters
@@ -18,22 +21,41 @@ from folio.functions import weblog as W
 from folio.operators import behaviour as B
 
 
+def distinct_estimate(rows: DataFrame, group: list[str], column: str, rsd: float, exact_below: int) -> DataFrame:
+    """Per group, the number of distinct non-NULL `column` values, estimated.
+
+    Groups estimated at or above `exact_below` keep the sketch's estimate, whose
+    relative error is about `rsd`; smaller groups get their exact count.
+    """
+    est = rows.groupBy(*group).agg(F.approx_count_distinct(column, rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select(*[F.col(g).alias(f"_k_{g}") for g in group])
+    cond = [F.col(g).eqNullSafe(F.col(f"_k_{g}")) for g in group]
+    cond_all = cond[0]
+    for c in cond[1:]:
+        cond_all = cond_all & c
+    exact = (rows.join(small, cond_all, "left_semi")
+                 .groupBy(*group).agg(F.count_distinct(column).alias("_exact")))
+    exact = exact.select(*[F.col(g).alias(f"_k_{g}") for g in group], "_exact")
+    return (est.join(exact, cond_all, "left")
+               .select(*group, F.coalesce("_exact", "_est").alias("_estimate")))
+
+
 def approx_readers_by_country(
-    log: DataFrame, book: DataFrame, countries: DataFrame, rsd: float = 0.02
+    log: DataFrame, book: DataFrame, countries: DataFrame, rsd: float = 0.02, exact_below: int = 200
 ) -> DataFrame:
     """Estimated distinct readers per (country name, title), relative standard deviation `rsd`."""
     reads = log.where(W.is_page_read()).select("client_id", "book_id", "country")
     rows = D.with_country(D.with_book(reads, book, ["title"]), countries)
-    return rows.groupBy("country_name", "title").agg(
-        F.approx_count_distinct("client_id", rsd).alias("readers_estimate"))
+    return distinct_estimate(rows, ["country_name", "title"], "client_id", rsd, exact_below).withColumnRenamed(
+        "_estimate", "readers_estimate")
 
 
-def approx_daily_readers(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_readers(log: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Exact page reads and estimated distinct readers per day."""
     reads = log.where(W.is_page_read()).select("client_id", F.to_date("created_at").alias("day"))
-    return reads.groupBy("day").agg(
-        F.count(F.lit(1)).alias("page_reads"),
-        F.approx_count_distinct("client_id", rsd).alias("readers_estimate"))
+    pages = reads.groupBy("day").agg(F.count(F.lit(1)).alias("page_reads"))
+    est = distinct_estimate(reads, ["day"], "client_id", rsd, exact_below)
+    return pages.join(est, "day").select("day", "page_reads", F.col("_estimate").alias("readers_estimate"))
 
 
 def approx_dwell_quantiles(
