@@ -184,7 +184,7 @@ def snapshot_load(spark: SparkSession, wh: Warehouse, table: str, snapshot: str,
         created = F.to_date(schemas.TIME_COLUMN[table])
         rows = rows.where(created.isNull() | ~created.isin(days))
     wh.truncate(table)
-    wh.append(table, rows)
+    wh.append(table, rows, files_per_day=1)
     return wh.table(table)
 
 

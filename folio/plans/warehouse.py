@@ -84,14 +84,21 @@ class Warehouse:
         part = self.table(table).where(F.col(schemas.LOAD_DAY).between(F.lit(first), F.lit(last)))
         return part.select(schemas.LOAD_DAY).distinct()
 
-    def append(self, table: str, rows: DataFrame, day: dt.date | None = None) -> None:
+    def append(self, table: str, rows: DataFrame, day: dt.date | None = None,
+               files_per_day: int | None = None) -> None:
         """Append source-shaped `rows` to a loaded table.
 
         Each row's partition is `day` when given, else the day of its time column.
+        With `files_per_day`, rows are first clustered by day (and a hash of the row into
+        that many parts), so a load spanning years of days writes a few files per day
+        instead of one per day from every task.
         """
         fields = schemas.SOURCE_TABLES[table].fields
         part = F.lit(day).cast("date") if day is not None else F.to_date(schemas.TIME_COLUMN[table])
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields], part.alias(schemas.LOAD_DAY))
+        if files_per_day:
+            spread = F.pmod(F.xxhash64(*[F.col(f.name) for f in fields]), F.lit(files_per_day))
+            out = out.repartition(F.col(schemas.LOAD_DAY), spread)
         out.write.insertInto(self.name(table))
 
     def drop_days(self, table: str, days: list[dt.date]) -> None:
