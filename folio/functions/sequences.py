@@ -134,3 +134,44 @@ def ranked_limit(df: DataFrame, order: Sequence[Column], k: int, rank_col: str =
     top = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.withColumn(rank_col, F.row_number().over(w))
+
+
+def session_numbers(
+    df: DataFrame,
+    keys: Sequence[str],
+    gap_us: int,
+    out: str = "session_no",
+    time_col: str = "created_at",
+    tiebreak: str = "id",
+    unit: str = "hour",
+) -> DataFrame:
+    """Add `out`: the key's session number (from 1), a new session starting after a pause
+    of more than `gap_us` microseconds.
+
+    One window per (key, bucket) gives each row its pause since the previous row of the
+    bucket and the running number of breaks inside the bucket. One summary row per
+    bucket (first and last time, breaks inside) is then stitched along the key: whether
+    the bucket's first row starts a session, and how many sessions began in earlier
+    buckets. A single join hands that offset back to the rows.
+    """
+    keys = list(keys)
+    b = _bucketed(df, time_col, unit)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(time_col, tiebreak)
+    prev_t = F.lag(time_col).over(w)
+    b = b.withColumn("_brk", F.coalesce(
+        (F.timestamp_diff("MICROSECOND", prev_t, F.col(time_col)) > gap_us).cast("long"), F.lit(0)))
+    b = b.withColumn("_run", F.sum("_brk").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    per_bucket = b.groupBy(*keys, BUCKET).agg(
+        F.min(time_col).alias("_first"), F.max(time_col).alias("_last"), F.sum("_brk").alias("_n"))
+    wk = Window.partitionBy(*keys).orderBy(BUCKET)
+    prev_last = F.lag("_last").over(wk)
+    per_bucket = per_bucket.withColumn(
+        "_starts", F.when(prev_last.isNull(), 1)
+                    .when(F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) > gap_us, 1)
+                    .otherwise(0).cast("long"))
+    before = F.coalesce(F.sum(F.col("_starts") + F.col("_n")).over(
+        wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    per_bucket = per_bucket.select(*keys, BUCKET, (before + F.col("_starts")).alias("_base"))
+    return (b.join(per_bucket, [*keys, BUCKET], "inner")
+             .withColumn(out, F.col("_base") + F.col("_run"))
+             .drop("_brk", "_run", "_base", BUCKET))

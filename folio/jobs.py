@@ -359,3 +359,22 @@ def reader_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def book_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unread books recommended to each reader by collaborative filtering."""
     return M.book_recommendations(Tables(spark, tables_dir).request_log)
+
+
+# Further analyses ---------------------------------------------------------------------------
+
+def author_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readers, titles read and page reads per author."""
+    t = Tables(spark, tables_dir)
+    return AU.author_popularity(t.request_log, t.book)
+
+
+def new_book_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readers and page reads of each new book in its first week."""
+    t = Tables(spark, tables_dir)
+    return AU.new_book_uptake(t.request_log, t.book)
+
+
+def reading_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page reads and readers per weekday and hour of day."""
+    return TF.reading_by_hour_of_day(Tables(spark, tables_dir).request_log)

@@ -324,3 +324,58 @@ SELECT title, COUNT(DISTINCT uuid) AS books, COUNT(DISTINCT language) AS languag
 FROM book WHERE title IS NOT NULL
 GROUP BY title HAVING COUNT(DISTINCT uuid) >= 2
 """
+
+
+def author_popularity(log: DataFrame, book: DataFrame) -> DataFrame:
+    """Distinct readers, distinct titles read and page reads per author (NULL author a group)."""
+    reads = _reads(log, "client_id", "book_id")
+    rows = D.with_book(reads, book, ["title", "author"])
+    return rows.groupBy("author").agg(
+        F.count_distinct("client_id").alias("readers"),
+        F.count_distinct("title").alias("books_read"),
+        F.count(F.lit(1)).alias("pages_read"))
+
+
+def new_book_uptake(log: DataFrame, book: DataFrame, days: int = 7) -> DataFrame:
+    """For each book, distinct readers and page reads in its first `days` days after ``createtime``.
+
+    Only books created during the log's span can be seen from launch, so a book is listed
+    when its creation time is no earlier than the first request of the log. A uuid listed
+    twice with different creation times counts once per listing.
+    """
+    reads = _reads(log, "client_id", "book_id", "created_at")
+    log_start = log.agg(F.min("created_at")).first()[0]
+    books = (book.where(F.col("createtime").isNotNull() & (F.col("createtime") >= F.lit(log_start)))
+                 .select("uuid", "title", "createtime"))
+    rows = D.join_dimension(reads, books, F.col("book_id") == F.col("uuid"), "inner")
+    window_end = F.col("createtime") + F.make_dt_interval(F.lit(days))
+    launched = rows.where((F.col("created_at") >= F.col("createtime")) & (F.col("created_at") < window_end))
+    counts = launched.groupBy("uuid", "createtime").agg(
+        F.count_distinct("client_id").alias("readers"),
+        F.count(F.lit(1)).alias("pages_read"))
+    return (books.join(counts, ["uuid", "createtime"], "left")
+                 .select(F.col("uuid").alias("book_id"), "title", "createtime",
+                         F.coalesce("readers", F.lit(0)).cast("long").alias("readers"),
+                         F.coalesce("pages_read", F.lit(0)).cast("long").alias("pages_read")))
+
+
+AUTHOR_POPULARITY_SQL = f"""
+SELECT b.author, COUNT(DISTINCT l.client_id) AS readers, COUNT(DISTINCT b.title) AS books_read, COUNT(*) AS pages_read
+FROM request_log l JOIN book b ON l.book_id = b.uuid
+WHERE {_PAGE_READ}
+GROUP BY b.author
+"""
+
+NEW_BOOK_UPTAKE_SQL = f"""
+WITH b AS (
+  SELECT uuid, title, createtime FROM book
+  WHERE createtime IS NOT NULL AND createtime >= (SELECT min(created_at) FROM request_log)
+), c AS (
+  SELECT b.uuid, b.createtime, COUNT(DISTINCT l.client_id) AS readers, COUNT(*) AS pages_read
+  FROM request_log l JOIN b ON l.book_id = b.uuid
+  WHERE {_PAGE_READ} AND l.created_at >= b.createtime AND l.created_at < b.createtime + INTERVAL 7 DAY
+  GROUP BY b.uuid, b.createtime
+)
+SELECT b.uuid AS book_id, b.title, b.createtime, COALESCE(c.readers, 0) AS readers, COALESCE(c.pages_read, 0) AS pages_read
+FROM b LEFT JOIN c ON b.uuid = c.uuid AND b.createtime = c.createtime
+"""

@@ -137,3 +137,22 @@ SELECT CAST(first_search AS DATE) AS day, COUNT(*) AS search_sessions,
 FROM s LEFT JOIN r USING (session_id)
 GROUP BY 1
 """
+
+
+def reading_by_hour_of_day(log: DataFrame) -> DataFrame:
+    """Page reads and distinct readers per weekday (1 = Monday .. 7 = Sunday) and hour of day."""
+    reads = log.where(W.is_page_read()).select(
+        "client_id",
+        ((F.dayofweek("created_at") + 5) % 7 + 1).alias("weekday"),
+        F.hour("created_at").alias("hour"))
+    return reads.groupBy("weekday", "hour").agg(
+        F.count(F.lit(1)).alias("page_reads"),
+        F.count_distinct("client_id").alias("readers"))
+
+
+READING_BY_HOUR_OF_DAY_SQL = f"""
+SELECT CAST(isodow(created_at) AS INTEGER) AS weekday, CAST(hour(created_at) AS INTEGER) AS hour,
+       COUNT(*) AS page_reads, COUNT(DISTINCT client_id) AS readers
+FROM request_log WHERE {_PAGE_READ}
+GROUP BY 1, 2
+"""

@@ -65,9 +65,11 @@ def warehouse_setup(spark: SparkSession, wh: Warehouse, countries_csv: str, lang
     return spark.createDataFrame(rows, COUNTS)
 
 
-def compute_summaries(wh: Warehouse) -> dict[str, DataFrame]:
+def compute_summaries(wh: Warehouse, book: DataFrame | None = None, users: DataFrame | None = None) -> dict[str, DataFrame]:
     """The four summaries over everything loaded, as lazy DataFrames."""
-    log, book, users = wh.source_rows("request_log"), wh.source_rows("book"), wh.source_rows("app_user")
+    log = wh.source_rows("request_log")
+    book = wh.source_rows("book") if book is None else book
+    users = wh.source_rows("app_user") if users is None else users
     return {
         "reading_by_country": A.reading_by_country(log, book, wh.table("countries")),
         "reading_by_language": A.reading_by_language(log, book, wh.table("languages")),
@@ -85,14 +87,21 @@ def refresh_summaries(spark: SparkSession, wh: Warehouse) -> DataFrame:
     leaves every summary as it was.
     """
     staged: dict[str, str] = {}
+    # The dimensions are read once for the three summaries that join them: a dimension
+    # with years of day partitions is costly to list and open, and it is small next to
+    # the log. The log itself is scanned per summary, pruned to the columns each needs.
+    book = wh.source_rows("book").persist()
+    users = wh.source_rows("app_user").persist()
     try:
-        for name, rows in compute_summaries(wh).items():
+        for name, rows in compute_summaries(wh, book, users).items():
             staged[name] = wh.stage(rows, name)
         for name, qualified in staged.items():
             wh.replace(name, spark.table(qualified))
     finally:
         for qualified in staged.values():
             wh.drop_staged(qualified)
+        book.unpersist()
+        users.unpersist()
     rows = [(name, wh.row_count(name)) for name in schemas.SUMMARY_TABLES]
     return spark.createDataFrame(rows, SUMMARY_COUNTS)
 

@@ -59,18 +59,29 @@ class Warehouse:
 
     # Structure ------------------------------------------------------------------------
 
+    def _create_loaded(self, t: str) -> None:
+        cols = schemas.ddl(schemas.SOURCE_TABLES[t])
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(t)} ({cols}, `{schemas.LOAD_DAY}` date) "
+                       f"USING parquet PARTITIONED BY (`{schemas.LOAD_DAY}`)")
+
     def create_tables(self) -> None:
         """Create the ten tables where they do not exist yet; existing ones are kept."""
         for t in LOADED:
-            cols = schemas.ddl(schemas.SOURCE_TABLES[t])
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(t)} ({cols}, `{schemas.LOAD_DAY}` date) "
-                           f"USING parquet PARTITIONED BY (`{schemas.LOAD_DAY}`)")
+            self._create_loaded(t)
         for t, schema in {**schemas.LOOKUP_TABLES, **schemas.SUMMARY_TABLES}.items():
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(t)} ({schemas.ddl(schema)}) USING parquet")
 
     def truncate(self, table: str) -> None:
-        """Remove every row of `table`, keeping its definition."""
-        self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
+        """Remove every row of `table`, keeping its definition.
+
+        A loaded table is dropped and created again: that removes its folder in one
+        recursive delete, where ``TRUNCATE`` would visit each of its day partitions in turn.
+        """
+        if table in LOADED:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+            self._create_loaded(table)
+        else:
+            self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
 
     # Days --------------------------------------------------------------------------------
 
@@ -97,8 +108,12 @@ class Warehouse:
         part = F.lit(day).cast("date") if day is not None else F.to_date(schemas.TIME_COLUMN[table])
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields], part.alias(schemas.LOAD_DAY))
         if files_per_day:
+            # An explicit partition count keeps the write spread over every core:
+            # adaptive execution would otherwise coalesce a small dimension into one task
+            # that writes every day's file in turn.
             spread = F.pmod(F.xxhash64(*[F.col(f.name) for f in fields]), F.lit(files_per_day))
-            out = out.repartition(F.col(schemas.LOAD_DAY), spread)
+            parts = self.spark.sparkContext.defaultParallelism
+            out = out.repartition(parts, F.col(schemas.LOAD_DAY), spread)
         out.write.insertInto(self.name(table))
 
     def drop_days(self, table: str, days: list[dt.date]) -> None:

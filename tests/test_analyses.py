@@ -44,3 +44,17 @@ CASES = [
 def test_matches_sql(spark, data_root, scale, job, sql):
     d = f"{data_root}/{scale}"
     assert_same_bag(rows_of_spark(job(spark, d)), rows_of_duck(duck(d), sql), job.__name__)
+
+
+ADDED = [
+    (jobs.author_popularity, AU.AUTHOR_POPULARITY_SQL),
+    (jobs.new_book_uptake, AU.NEW_BOOK_UPTAKE_SQL),
+    (jobs.reading_by_hour_of_day, TF.READING_BY_HOUR_OF_DAY_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", ADDED, ids=[c[0].__name__ for c in ADDED])
+def test_added_matches_sql(spark, data_root, scale, job, sql):
+    d = f"{data_root}/{scale}"
+    assert_same_bag(rows_of_spark(job(spark, d)), rows_of_duck(duck(d), sql), job.__name__)

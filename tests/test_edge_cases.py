@@ -19,6 +19,7 @@ T0 = dt.datetime(2023, 6, 1, 12, 0, 0)
 
 @pytest.fixture(scope="module")
 def fixture(spark):
+    # Books, users, lookups and requests below are made up for the test.
     book = spark.createDataFrame(
         [("b1", "Alpha", None, "eng", None, 1), ("b2", "Alpha", None, "eng", None, 2),
          ("b3", "Beta", None, "fra", None, 3), ("b4", "Gamma", None, "zzz", None, 4)], schemas.BOOK)

@@ -52,6 +52,7 @@ def test_identity_groups_match_union_find(spark, data_root):
 
 
 def test_identity_groups_chain(spark):
+    # Made-up clients and users: a chain c4-u1-c3-u2-c2-u3-c1, a pair, and unlinked clients.
     rows = [{"id": i, "client_id": c, "user_id": u, "url": "/", "created_at": dt.datetime(2023, 6, 1)}
             for i, (c, u) in enumerate([("c4", "u1"), ("c3", "u1"), ("c3", "u2"), ("c2", "u2"), ("c2", "u3"),
                                          ("c1", "u3"), ("c9", "u9"), ("c8", None), ("c7", "")])]
@@ -62,6 +63,7 @@ def test_identity_groups_chain(spark):
 
 
 def test_clusters_recover_planted_groups(spark):
+    # Made-up reader rates around three planted centres.
     import random
     rnd = random.Random(3)
     centres = {"a": (0.9, 0.05, 0.0), "b": (0.1, 0.5, 0.1), "c": (0.2, 0.0, 0.8)}
