@@ -61,8 +61,12 @@ def page_size(url: Column | str = "url") -> Column:
 
 
 def _param_text(name: str, url: Column | str) -> Column:
-    pattern = r"^[^?]*\?(?:[^&]*&)*?" + name + r"(?:=([^&]*))?(?:&|$)"
-    return F.regexp_extract(_col(url), pattern, 1)
+    # The query string is what follows the first '?'; the first parameter named exactly
+    # `name` is the leftmost match that starts the string or follows an '&' and is
+    # followed by '=', '&' or the end (so 'page' does not match 'pageSize').
+    u = _col(url)
+    qs = F.when(F.instr(u, "?") > 0, F.substring(u, F.instr(u, "?") + 1, 1 << 30))
+    return F.regexp_extract(qs, r"(?:^|&)" + name + r"(?:=([^&]*))?(?:&|$)", 1)
 
 
 def url_decoded(text: Column | str) -> Column:
