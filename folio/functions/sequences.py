@@ -6,6 +6,10 @@ the window runs per (key, time bucket) instead; one small row per bucket carries
 bucket's first and last row, and a window over those bucket rows (a key has at most one
 per hour of the log's span) stitches the edges. The result is exactly the per-key lag and
 lead, but no task sees more than one bucket of one key.
+
+Buckets are hours. An hour of one key holding more than `max_bucket_rows` rows is cut
+into minutes: the hot (key, hour) pairs are found by one grouped count, pre-aggregated on
+the map side, and only their rows get the finer bucket.
 """
 
 from __future__ import annotations
@@ -17,9 +21,24 @@ from pyspark.sql import functions as F
 
 BUCKET = "_seq_bucket"
 
+# Most rows of one key in one bucket before the bucket is cut into minutes.
+MAX_BUCKET_ROWS = 2_000_000
+
 
-def _bucketed(df: DataFrame, time_col: str, unit: str) -> DataFrame:
-    return df.withColumn(BUCKET, F.date_trunc(unit, F.col(time_col)))
+def bucketed(df: DataFrame, keys: Sequence[str], time_col: str, unit: str = "hour",
+             max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
+    """Add the time bucket column ``BUCKET``: `unit` buckets, hot ones cut into minutes."""
+    coarse = F.date_trunc(unit, F.col(time_col))
+    if not max_bucket_rows:
+        return df.withColumn(BUCKET, coarse)
+    df = df.withColumn(BUCKET, coarse)
+    hot = (df.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
+             .where(F.col("_rows") > max_bucket_rows)
+             .select(*keys, BUCKET, F.lit(True).alias("_hot")))
+    # Usually empty; adaptive execution sees its real size and broadcasts it.
+    df = df.join(hot, [*keys, BUCKET], "left")
+    fine = F.when(F.col("_hot"), F.date_trunc("minute", F.col(time_col))).otherwise(F.col(BUCKET))
+    return df.withColumn(BUCKET, fine).drop("_hot")
 
 
 def with_neighbours(
@@ -31,6 +50,7 @@ def with_neighbours(
     unit: str = "hour",
     prev: bool = True,
     nxt: bool = True,
+    max_bucket_rows: int | None = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Add struct columns ``prev`` and ``next``: the neighbouring rows of the same `keys`.
 
@@ -42,7 +62,7 @@ def with_neighbours(
     keys = list(keys)
     rec = F.struct(*[F.col(c) for c in carry])
     order = F.struct(F.col(time_col), F.col(tiebreak))
-    b = _bucketed(df, time_col, unit).withColumn("_rec", rec)
+    b = bucketed(df, keys, time_col, unit, max_bucket_rows).withColumn("_rec", rec)
     w = Window.partitionBy(*keys, BUCKET).orderBy(time_col, tiebreak)
     if prev:
         b = b.withColumn("_prev_in", F.lag("_rec").over(w))
@@ -79,6 +99,7 @@ def running_count(
     time_col: str = "created_at",
     tiebreak: str = "id",
     unit: str = "hour",
+    max_bucket_rows: int | None = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Add `out`: the number of rows with `flag` true so far in the key's sequence.
 
@@ -86,7 +107,7 @@ def running_count(
     of all earlier buckets of the key.
     """
     keys = list(keys)
-    b = _bucketed(df, time_col, unit)
+    b = bucketed(df, keys, time_col, unit, max_bucket_rows)
     w = (Window.partitionBy(*keys, BUCKET).orderBy(time_col, tiebreak)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     f = F.col(flag).cast("long")
@@ -144,6 +165,7 @@ def session_numbers(
     time_col: str = "created_at",
     tiebreak: str = "id",
     unit: str = "hour",
+    max_bucket_rows: int | None = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Add `out`: the key's session number (from 1), a new session starting after a pause
     of more than `gap_us` microseconds.
@@ -155,7 +177,7 @@ def session_numbers(
     buckets. A single join hands that offset back to the rows.
     """
     keys = list(keys)
-    b = _bucketed(df, time_col, unit)
+    b = bucketed(df, keys, time_col, unit, max_bucket_rows)
     w = Window.partitionBy(*keys, BUCKET).orderBy(time_col, tiebreak)
     prev_t = F.lag(time_col).over(w)
     b = b.withColumn("_brk", F.coalesce(
