@@ -52,3 +52,25 @@ def reader_identity_groups(log: DataFrame) -> DataFrame:
                   .groupBy("group_id").agg(F.count(F.lit(1)).alias("group_users")))
     return (groups.join(sizes, "group_id").join(users, "group_id")
                   .select("client_id", "group_id", "group_clients", "group_users"))
+
+
+# DuckDB statement of the same groups, by transitive closure over client-to-client links.
+READER_IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT client_id, user_id FROM request_log
+  WHERE user_id IS NOT NULL AND user_id <> '' AND client_id IS NOT NULL
+), edges AS (
+  SELECT DISTINCT a.client_id AS src, b.client_id AS dst FROM links a JOIN links b USING (user_id)
+), reach(client_id, other) AS (
+  SELECT src, dst FROM edges
+  UNION
+  SELECT r.client_id, e.dst FROM reach r JOIN edges e ON r.other = e.src
+), groups AS (
+  SELECT client_id, min(other) AS group_id FROM reach GROUP BY client_id
+)
+SELECT g.client_id, g.group_id,
+       (SELECT COUNT(*) FROM groups g2 WHERE g2.group_id = g.group_id) AS group_clients,
+       (SELECT COUNT(DISTINCT l.user_id) FROM links l JOIN groups g3 ON l.client_id = g3.client_id
+        WHERE g3.group_id = g.group_id) AS group_users
+FROM groups g
+"""

@@ -213,3 +213,11 @@ def test_cloud_weights(spark, data_root):
 def test_quality_report_has_all_issues(spark, data_root):
     out = {r.issue: r.rows for r in jobs.log_quality_report(spark, f"{data_root}/odd").collect()}
     assert list(out) == Q.ISSUES or set(out) == set(Q.ISSUES)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_identity_groups_match_sql(spark, data_root, scale):
+    from tests.oracle import assert_same_bag, rows_of_duck, rows_of_spark
+    d = f"{data_root}/{scale}"
+    assert_same_bag(rows_of_spark(jobs.reader_identity_groups(spark, d)),
+                    rows_of_duck(duck(d), G.READER_IDENTITY_GROUPS_SQL))
