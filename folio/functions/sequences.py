@@ -25,18 +25,37 @@ BUCKET = "_seq_bucket"
 MAX_BUCKET_ROWS = 2_000_000
 
 
+def hot_buckets(rows: DataFrame, keys: Sequence[str], time_col: str = "created_at", unit: str = "hour",
+                max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+    """The (key, `unit` bucket) pairs of `rows` holding more than `max_bucket_rows` rows.
+
+    A grouped count that combines on the map side. It can run on the raw rows before any
+    de-duplication: copies only make a bucket look a little hotter.
+    """
+    return (rows.groupBy(*keys, F.date_trunc(unit, F.col(time_col)).alias(BUCKET))
+                .agg(F.count(F.lit(1)).alias("_rows"))
+                .where(F.col("_rows") > max_bucket_rows)
+                .select(*keys, BUCKET))
+
+
 def bucketed(df: DataFrame, keys: Sequence[str], time_col: str, unit: str = "hour",
-             max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
-    """Add the time bucket column ``BUCKET``: `unit` buckets, hot ones cut into minutes."""
+             max_bucket_rows: int | None = MAX_BUCKET_ROWS, hot: DataFrame | None = None) -> DataFrame:
+    """Add the time bucket column ``BUCKET``: `unit` buckets, hot ones cut into minutes.
+
+    `hot` lists the hot (key, bucket) pairs (see `hot_buckets`); without it they are found
+    from `df` itself, unless `max_bucket_rows` is None.
+    """
     coarse = F.date_trunc(unit, F.col(time_col))
-    if not max_bucket_rows:
+    if hot is None and not max_bucket_rows:
         return df.withColumn(BUCKET, coarse)
     df = df.withColumn(BUCKET, coarse)
-    hot = (df.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
-             .where(F.col("_rows") > max_bucket_rows)
-             .select(*keys, BUCKET, F.lit(True).alias("_hot")))
-    # Usually empty; adaptive execution sees its real size and broadcasts it.
-    df = df.join(hot, [*keys, BUCKET], "left")
+    if hot is None:
+        hot = hot_buckets(df, keys, time_col, unit, max_bucket_rows)
+    hot = hot.select(*keys, BUCKET, F.lit(True).alias("_hot"))
+    # Each hot pair holds more than `max_bucket_rows` rows, so there are at most
+    # rows / max_bucket_rows of them (500,000 for 10^12 rows): small enough to broadcast,
+    # which keeps the rows from being shuffled once more just to attach the flag.
+    df = df.join(F.broadcast(hot), [*keys, BUCKET], "left")
     fine = F.when(F.col("_hot"), F.date_trunc("minute", F.col(time_col))).otherwise(F.col(BUCKET))
     return df.withColumn(BUCKET, fine).drop("_hot")
 
@@ -51,6 +70,7 @@ def with_neighbours(
     prev: bool = True,
     nxt: bool = True,
     max_bucket_rows: int | None = MAX_BUCKET_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add struct columns ``prev`` and ``next``: the neighbouring rows of the same `keys`.
 
@@ -62,7 +82,7 @@ def with_neighbours(
     keys = list(keys)
     rec = F.struct(*[F.col(c) for c in carry])
     order = F.struct(F.col(time_col), F.col(tiebreak))
-    b = bucketed(df, keys, time_col, unit, max_bucket_rows).withColumn("_rec", rec)
+    b = bucketed(df, keys, time_col, unit, max_bucket_rows, hot).withColumn("_rec", rec)
     w = Window.partitionBy(*keys, BUCKET).orderBy(time_col, tiebreak)
     if prev:
         b = b.withColumn("_prev_in", F.lag("_rec").over(w))
@@ -70,10 +90,16 @@ def with_neighbours(
         b = b.withColumn("_next_in", F.lead("_rec").over(w))
 
     aggs = []
+    if list(carry) == [time_col]:
+        # Only the time is carried: the first and last rows hold the bucket's min and max.
+        edge_first = F.struct(F.min(time_col).alias(time_col))
+        edge_last = F.struct(F.max(time_col).alias(time_col))
+    else:
+        edge_first, edge_last = F.min_by("_rec", order), F.max_by("_rec", order)
     if prev:
-        aggs.append(F.max_by("_rec", order).alias("_last"))
+        aggs.append(edge_last.alias("_last"))
     if nxt:
-        aggs.append(F.min_by("_rec", order).alias("_first"))
+        aggs.append(edge_first.alias("_first"))
     edges = b.groupBy(*keys, BUCKET).agg(*aggs)
     wk = Window.partitionBy(*keys).orderBy(BUCKET)
     cols = [*keys, BUCKET]
@@ -100,6 +126,7 @@ def running_count(
     tiebreak: str = "id",
     unit: str = "hour",
     max_bucket_rows: int | None = MAX_BUCKET_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add `out`: the number of rows with `flag` true so far in the key's sequence.
 
@@ -107,7 +134,7 @@ def running_count(
     of all earlier buckets of the key.
     """
     keys = list(keys)
-    b = bucketed(df, keys, time_col, unit, max_bucket_rows)
+    b = bucketed(df, keys, time_col, unit, max_bucket_rows, hot)
     w = (Window.partitionBy(*keys, BUCKET).orderBy(time_col, tiebreak)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     f = F.col(flag).cast("long")
@@ -166,6 +193,7 @@ def session_numbers(
     tiebreak: str = "id",
     unit: str = "hour",
     max_bucket_rows: int | None = MAX_BUCKET_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add `out`: the key's session number (from 1), a new session starting after a pause
     of more than `gap_us` microseconds.
@@ -177,7 +205,7 @@ def session_numbers(
     buckets. A single join hands that offset back to the rows.
     """
     keys = list(keys)
-    b = bucketed(df, keys, time_col, unit, max_bucket_rows)
+    b = bucketed(df, keys, time_col, unit, max_bucket_rows, hot)
     w = Window.partitionBy(*keys, BUCKET).orderBy(time_col, tiebreak)
     prev_t = F.lag(time_col).over(w)
     b = b.withColumn("_brk", F.coalesce(
