@@ -81,6 +81,37 @@ def with_book(reads: DataFrame, book: DataFrame, columns=("title",), how: str =
     return join_dimension(reads, b, F.col("book_id") == F.col("_uuid"), how).drop("_uuid")
 
 
+def with_book_counted(
+    reads: DataFrame,
+    book: DataFrame,
+    keys: list[str],
+    columns=("title",),
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """`reads` reduced to ``book_id`` and `keys`, with book `columns` and a row weight ``_n``.
+
+    Summing ``_n`` over any grouping gives the number of joined reads, and distinct counts
+    of `keys` or book columns are unchanged. When the book projection is proven small,
+    every read joins a broadcast copy with weight 1, so the aggregation that follows is
+    the only shuffle. Past that bound the reads are first counted per (``book_id``,
+    *keys*), partially on the map side, so the shuffle join carries one row per distinct
+    key instead of one per read, and a book read by a third of all clients is one row per
+    key rather than a third of the log in one task.
+    """
+    b = book.select(F.col("uuid").alias("_uuid"), *columns)
+    on = F.col("book_id") == F.col("_uuid")
+    if fits_broadcast(b, max_rows):
+        rows = reads.select("book_id", *keys, F.lit(1).cast("long").alias("_n"))
+        return rows.join(F.broadcast(b), on).drop("_uuid")
+    counted = reads.groupBy("book_id", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.join(b, on).drop("_uuid")
+
+
+def weighted_count(c: str) -> Column:
+    """The number of joined reads with a non-NULL `c`, from the weight ``_n``."""
+    return F.sum(F.when(F.col(c).isNotNull(), F.col("_n")).otherwise(F.lit(0).cast("long")))
+
+
 def with_user(reads: DataFrame, app_user: DataFrame, columns=("usergender",), how: str = "inner") -> DataFrame:
     """Add user columns by ``user_id = id``; anonymous requests drop out of an inner join."""
     u = app_user.select(F.col("id").alias("_user_key"), *columns)

@@ -38,25 +38,34 @@ def _reads(log: DataFrame, *cols: str) -> DataFrame:
     return log.where(W.is_page_read()).select(*cols)
 
 
-def reading_by_country(log: DataFrame, book: DataFrame, countries: DataFrame) -> DataFrame:
+def reading_by_country(log: DataFrame, book: DataFrame, countries: DataFrame,
+                       book_max_rows: int = D.BROADCAST_MAX_ROWS) -> DataFrame:
     """Distinct non-NULL client ids per (country name, title); a NULL title is a group.
 
     Spark plans the distinct count as two aggregations: the first is keyed by
-    (country, title, client), which spreads a dominant title over all tasks.
+    (country, title, client), which spreads a dominant title over all tasks. A book
+    table too large to broadcast is joined after the reads are cut to distinct
+    (book, client, country) rows.
     """
     reads = _reads(log, "client_id", "book_id", "country")
-    rows = D.with_country(D.with_book(reads, book, ["title"]), countries)
+    rows = D.with_book_counted(reads, book, ["client_id", "country"], ["title"], book_max_rows)
+    rows = D.with_country(rows, countries)
     return rows.groupBy("country_name", "title").agg(
         F.count_distinct("client_id").alias("readers_in_country"))
 
 
-def reading_by_language(log: DataFrame, book: DataFrame, languages: DataFrame) -> DataFrame:
-    """Distinct non-NULL titles and page reads with a title, per language name."""
+def reading_by_language(log: DataFrame, book: DataFrame, languages: DataFrame,
+                        book_max_rows: int = D.BROADCAST_MAX_ROWS) -> DataFrame:
+    """Distinct non-NULL titles and page reads with a title, per language name.
+
+    A book table too large to broadcast is joined to page reads counted per book.
+    """
     reads = _reads(log, "book_id")
-    rows = D.with_language(D.with_book(reads, book, ["title", "language"]), languages)
+    rows = D.with_book_counted(reads, book, [], ["title", "language"], book_max_rows)
+    rows = D.with_language(rows, languages)
     return rows.groupBy("language_name").agg(
         F.count_distinct("title").alias("books_read"),
-        F.count("title").alias("pages_read"))
+        D.weighted_count("title").alias("pages_read"))
 
 
 def pages_per_title(pages: str = "pages_read", books: str = "books_read"):
@@ -68,14 +77,19 @@ def pages_per_title(pages: str = "pages_read", books: str = "books_read"):
     return (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")
 
 
-def reading_by_gender(log: DataFrame, book: DataFrame, app_user: DataFrame, gender: DataFrame) -> DataFrame:
-    """Distinct titles, page reads and pages per title for each gender of registered readers."""
+def reading_by_gender(log: DataFrame, book: DataFrame, app_user: DataFrame, gender: DataFrame,
+                      book_max_rows: int = D.BROADCAST_MAX_ROWS) -> DataFrame:
+    """Distinct titles, page reads and pages per title for each gender of registered readers.
+
+    A book table too large to broadcast is joined to page reads counted per (book,
+    user), which also shrinks the user join that follows.
+    """
     reads = _reads(log, "book_id", "user_id").where(F.col("user_id").isNotNull())
-    rows = D.with_book(reads, book, ["title"])
+    rows = D.with_book_counted(reads, book, ["user_id"], ["title"], book_max_rows)
     rows = D.with_gender(D.with_user(rows, app_user, ["usergender"]), gender)
     agg = rows.groupBy("gender_name").agg(
         F.count_distinct("title").alias("books_read"),
-        F.count("title").alias("pages_read"))
+        D.weighted_count("title").alias("pages_read"))
     return agg.withColumn("pages_per_book", pages_per_title())
 
 

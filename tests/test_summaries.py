@@ -31,3 +31,34 @@ CASES = [
 def test_matches_sql(spark, data_root, scale, job, sql):
     d = f"{data_root}/{scale}"
     assert_same_bag(rows_of_spark(job(spark, d)), rows_of_duck(duck(d), sql), job.__name__)
+
+
+LARGE_BOOK_CASES = [
+    (lambda t: A.reading_by_country(t.request_log, t.book, t.countries, book_max_rows=0),
+     A.READING_BY_COUNTRY_SQL, "reading_by_country"),
+    (lambda t: A.reading_by_language(t.request_log, t.book, t.languages, book_max_rows=0),
+     A.READING_BY_LANGUAGE_SQL, "reading_by_language"),
+    (lambda t: A.reading_by_gender(t.request_log, t.book, t.app_user, t.gender, book_max_rows=0),
+     A.READING_BY_GENDER_SQL, "reading_by_gender"),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("build,sql,name", LARGE_BOOK_CASES, ids=[c[2] for c in LARGE_BOOK_CASES])
+def test_large_book_table_path_matches_sql(spark, data_root, scale, build, sql, name):
+    """A book table past the broadcast bound takes the count-then-join path; same result."""
+    from folio.tables import Tables
+    d = f"{data_root}/{scale}"
+    assert_same_bag(rows_of_spark(build(Tables(spark, d))), rows_of_duck(duck(d), sql), name)
+
+
+def test_large_book_table_is_joined_after_counting(spark, data_root):
+    from folio.functions import dimensions as D
+    from folio.tables import Tables
+    t = Tables(spark, f"{data_root}/sf0.01")
+    reads = A.page_reads(t.request_log)
+    plan = D.with_book_counted(reads, t.book, ["client_id"], ["title"], max_rows=0)._jdf \
+        .queryExecution().optimizedPlan().toString()
+    join_at = plan.index("Join Inner")
+    assert "Aggregate [book_id" in plan[join_at:], plan
+    assert "BroadcastHint" not in plan and "broadcast" not in plan.lower(), plan
