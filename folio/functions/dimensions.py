@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when `dim` has at most `max_rows` rows. Reads at most `max_rows + 1` rows."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
+    """True when `dim` has at most `max_rows` rows (default `BROADCAST_MAX_ROWS`).
+
+    Reads at most `max_rows + 1` rows.
+    """
+    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return dim.limit(bound + 1).count() <= bound
 
 
-def sized(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def sized(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
     """`dim` with a broadcast hint when a bounded count proves it small, else unchanged."""
     return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
@@ -31,7 +35,7 @@ def join_dimension(
     dim: DataFrame,
     on: Column | list,
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join `fact` to `dim`, broadcasting `dim` only if it is proven small."""
     return fact.join(sized(dim, max_rows), on, how)
@@ -86,7 +90,7 @@ def with_book_counted(
     book: DataFrame,
     keys: list[str],
     columns=("title",),
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """`reads` reduced to ``book_id`` and `keys`, with book `columns` and a row weight ``_n``.
 

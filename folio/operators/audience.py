@@ -55,12 +55,12 @@ def gender_ratio_by_country(log: DataFrame, app_user: DataFrame, countries: Data
 def reading_by_age(log: DataFrame, book: DataFrame, app_user: DataFrame) -> DataFrame:
     """Readers, titles and page reads per ten-year age band of registered readers."""
     reads = _reads(log, "user_id", "book_id").where(F.col("user_id").isNotNull())
-    rows = D.with_user(D.with_book(reads, book, ["title"]), app_user, ["age"])
+    rows = D.with_user(D.with_book_counted(reads, book, ["user_id"], ["title"]), app_user, ["age"])
     rows = rows.withColumn("age_band", (F.floor(F.col("age") / 10) * 10).cast("bigint"))
     return rows.groupBy("age_band").agg(
         F.count_distinct("user_id").alias("readers"),
         F.count_distinct("title").alias("books_read"),
-        F.count("title").alias("pages_read"))
+        D.weighted_count("title").alias("pages_read"))
 
 
 def reading_by_continent(log: DataFrame, country_continent: DataFrame) -> DataFrame:
@@ -140,10 +140,10 @@ def registered_share_by_country(log: DataFrame, countries: DataFrame) -> DataFra
 def country_language_matrix(log: DataFrame, book: DataFrame, countries: DataFrame, languages: DataFrame) -> DataFrame:
     """Page reads and distinct readers per (request country, book language)."""
     reads = _reads(log, "client_id", "book_id", "country")
-    rows = D.with_book(reads, book, ["language"])
+    rows = D.with_book_counted(reads, book, ["client_id", "country"], ["language"])
     rows = D.with_language(D.with_country(rows, countries), languages)
     return rows.groupBy("country_name", "language_name").agg(
-        F.count(F.lit(1)).alias("pages_read"),
+        F.sum("_n").alias("pages_read"),
         F.count_distinct("client_id").alias("readers"))
 
 
@@ -329,11 +329,11 @@ GROUP BY title HAVING COUNT(DISTINCT uuid) >= 2
 def author_popularity(log: DataFrame, book: DataFrame) -> DataFrame:
     """Distinct readers, distinct titles read and page reads per author (NULL author a group)."""
     reads = _reads(log, "client_id", "book_id")
-    rows = D.with_book(reads, book, ["title", "author"])
+    rows = D.with_book_counted(reads, book, ["client_id"], ["title", "author"])
     return rows.groupBy("author").agg(
         F.count_distinct("client_id").alias("readers"),
         F.count_distinct("title").alias("books_read"),
-        F.count(F.lit(1)).alias("pages_read"))
+        F.sum("_n").alias("pages_read"))
 
 
 def new_book_uptake(log: DataFrame, book: DataFrame, days: int = 7) -> DataFrame:

@@ -98,7 +98,8 @@ def top_titles_per_country(log: DataFrame, book: DataFrame, countries: DataFrame
 def top_titles_per_language(log: DataFrame, book: DataFrame, languages: DataFrame, k: int = 10) -> DataFrame:
     """The `k` non-NULL titles with most distinct readers within each language."""
     reads = log.where(W.is_page_read()).select("client_id", "book_id")
-    rows = D.with_language(D.with_book(reads, book, ["title", "language"]), languages)
+    rows = D.with_book_counted(reads, book, ["client_id"], ["title", "language"])
+    rows = D.with_language(rows, languages)
     rows = (rows.where(F.col("title").isNotNull())
                 .groupBy("language_name", "title")
                 .agg(F.count_distinct("client_id").alias("readers")))

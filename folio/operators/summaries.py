@@ -39,7 +39,7 @@ def _reads(log: DataFrame, *cols: str) -> DataFrame:
 
 
 def reading_by_country(log: DataFrame, book: DataFrame, countries: DataFrame,
-                       book_max_rows: int = D.BROADCAST_MAX_ROWS) -> DataFrame:
+                       book_max_rows: int | None = None) -> DataFrame:
     """Distinct non-NULL client ids per (country name, title); a NULL title is a group.
 
     Spark plans the distinct count as two aggregations: the first is keyed by
@@ -55,7 +55,7 @@ def reading_by_country(log: DataFrame, book: DataFrame, countries: DataFrame,
 
 
 def reading_by_language(log: DataFrame, book: DataFrame, languages: DataFrame,
-                        book_max_rows: int = D.BROADCAST_MAX_ROWS) -> DataFrame:
+                        book_max_rows: int | None = None) -> DataFrame:
     """Distinct non-NULL titles and page reads with a title, per language name.
 
     A book table too large to broadcast is joined to page reads counted per book.
@@ -78,7 +78,7 @@ def pages_per_title(pages: str = "pages_read", books: str = "books_read"):
 
 
 def reading_by_gender(log: DataFrame, book: DataFrame, app_user: DataFrame, gender: DataFrame,
-                      book_max_rows: int = D.BROADCAST_MAX_ROWS) -> DataFrame:
+                      book_max_rows: int | None = None) -> DataFrame:
     """Distinct titles, page reads and pages per title for each gender of registered readers.
 
     A book table too large to broadcast is joined to page reads counted per (book,

@@ -40,10 +40,11 @@ def hourly_traffic(log: DataFrame) -> DataFrame:
 def daily_reading_by_language(log: DataFrame, book: DataFrame, languages: DataFrame) -> DataFrame:
     """Distinct titles and page reads per (day, language); distinct counts are per day."""
     reads = log.where(W.is_page_read()).select("book_id", F.to_date("created_at").alias("day"))
-    rows = D.with_language(D.with_book(reads, book, ["title", "language"]), languages)
+    rows = D.with_book_counted(reads, book, ["day"], ["title", "language"])
+    rows = D.with_language(rows, languages)
     return rows.groupBy("day", "language_name").agg(
         F.count_distinct("title").alias("books_read"),
-        F.count("title").alias("pages_read"))
+        D.weighted_count("title").alias("pages_read"))
 
 
 def reader_retention(log: DataFrame, days: int = 7) -> DataFrame:
