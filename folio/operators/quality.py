@@ -20,39 +20,54 @@ ISSUES = [
 ]
 
 
+def _unknown_key_rows(keys: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """Log rows whose non-NULL `key` is missing from `known` (one column of dimension keys).
+
+    The rows are counted per key first (partially on the map side), so the anti join
+    carries one row per distinct key, and a key held by a third of the log is one row.
+    """
+    per_key = keys.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    missing = D.join_dimension(per_key, known.distinct(), F.col(key) == F.col("_known"), "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"))
+
+
 def log_quality_report(log: DataFrame, book: DataFrame, app_user: DataFrame, countries: DataFrame) -> DataFrame:
     """Rows of the request log with each kind of problem; all eight kinds are always listed.
 
-    The three lookups are reduced to their distinct keys and left-joined, so every log row
-    is counted once in a single aggregation pass.
+    Problems seen in a row alone are counted in one aggregation pass; the three "unknown"
+    kinds anti-join per-key row counts to the distinct keys of their lookup, so no log
+    row and no URL is shuffled for them.
     """
-    books = book.select(F.col("uuid").alias("_bk")).distinct().withColumn("_book_known", F.lit(True))
-    users = app_user.select(F.col("id").alias("_uk")).distinct().withColumn("_user_known", F.lit(True))
-    codes = countries.select(D.trimmed("code").alias("_ck")).distinct().withColumn("_country_known", F.lit(True))
-    rows = log.select("id", "book_id", "country", "user_id", "url")
-    rows = D.join_dimension(rows, books, F.col("book_id") == F.col("_bk"), "left")
-    rows = D.join_dimension(rows, users, F.col("user_id") == F.col("_uk"), "left")
-    rows = D.join_dimension(rows, codes, F.col("country") == F.col("_ck"), "left")
     url = F.col("url")
     book_page = url.startswith(W.PAGE_READ_PREFIX) | url.startswith(W.BOOK_DETAILS_PREFIX)
-    registered = F.col("user_id").isNotNull() & (F.col("user_id") != "")
 
     def n(cond):
         return F.count(F.when(cond, True))
 
-    agg = rows.agg(
+    in_row = log.agg(
         (F.count(F.lit(1)) - F.count_distinct("id")).alias("repeated_row"),
         n(book_page & F.col("book_id").isNull()).alias("book_page_without_book"),
-        n(F.col("book_id").isNotNull() & F.col("_book_known").isNull()).alias("unknown_book"),
         n(F.col("country").isNull()).alias("null_country"),
-        n(F.col("country").isNotNull() & F.col("_country_known").isNull()).alias("unknown_country"),
         n(F.col("user_id") == "").alias("empty_user"),
-        n(registered & F.col("_user_known").isNull()).alias("unknown_user"),
         n(W.is_page_read() & W.page_number().isNull()).alias("page_read_without_page"),
     )
-    stack = ", ".join(f"'{i}', `{i}`" for i in ISSUES)
-    return agg.selectExpr(f"stack({len(ISSUES)}, {stack}) AS (issue, rows)").select(
-        "issue", F.col("rows").cast("long"))
+    kinds = ["repeated_row", "book_page_without_book", "null_country", "empty_user", "page_read_without_page"]
+    stack = ", ".join(f"'{i}', `{i}`" for i in kinds)
+    parts = [in_row.selectExpr(f"stack({len(kinds)}, {stack}) AS (issue, rows)")]
+
+    registered = log.where(F.col("user_id") != "")
+    for issue, rows, key, known in [
+        ("unknown_book", log, "book_id", book.select(F.col("uuid").alias("_known"))),
+        ("unknown_country", log, "country", countries.select(D.trimmed("code").alias("_known"))),
+        ("unknown_user", registered, "user_id", app_user.select(F.col("id").alias("_known"))),
+    ]:
+        counted = _unknown_key_rows(rows.select(key), key, known)
+        parts.append(counted.select(F.lit(issue).alias("issue"), "rows"))
+
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    return report.select("issue", F.col("rows").cast("long"))
 
 
 def duplicate_request_ids(log: DataFrame) -> DataFrame:
