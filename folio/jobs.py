@@ -369,6 +369,11 @@ def author_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AU.author_popularity(t.request_log, t.book)
 
 
+def crawler_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients reading far more pages or books than the typical client."""
+    return Q.crawler_clients(Tables(spark, tables_dir).request_log)
+
+
 def new_book_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readers and page reads of each new book in its first week."""
     t = Tables(spark, tables_dir)

@@ -45,7 +45,7 @@ def approx_readers_by_country(
 ) -> DataFrame:
     """Estimated distinct readers per (country name, title), relative standard deviation `rsd`."""
     reads = log.where(W.is_page_read()).select("client_id", "book_id", "country")
-    rows = D.with_country(D.with_book(reads, book, ["title"]), countries)
+    rows = D.with_country(D.with_book_counted(reads, book, ["client_id", "country"], ["title"]), countries)
     return distinct_estimate(rows, ["country_name", "title"], "client_id", rsd, exact_below).withColumnRenamed(
         "_estimate", "readers_estimate")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from folio.functions import dimensions as D
 from folio.functions import weblog as W
+from folio.operators.models import materialised
 
 ISSUES = [
     "repeated_row",
@@ -150,3 +151,34 @@ def reconcile_day_counts(source: dict[str, DataFrame], warehouse: dict[str, Data
         parts.append(rows)
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.withColumn("missing_rows", F.col("source_rows") - F.col("warehouse_rows"))
+
+
+def crawler_clients(log: DataFrame, factor: float = 10.0, accuracy: int = 10_000) -> DataFrame:
+    """Clients whose page reads or breadth of books is far above the typical client.
+
+    Per client: page reads and distinct books read. The typical client is the median over
+    all reading clients and the spread the median absolute deviation (MAD); both come
+    from ``percentile_approx`` sketches merged across tasks, so no list of clients meets
+    in one task, and only the four numbers reach the Spark driver. A client is listed
+    when either score ``(count - median) / max(MAD, 1)`` exceeds `factor`. Median and MAD
+    are hardly moved by the crawlers themselves, which a mean and standard deviation are.
+
+    The distinct book count is grouped by (client, book) first, so a client holding a
+    large share of the log is spread over all tasks.
+    """
+    reads = log.where(W.is_page_read()).select("client_id", "book_id")
+    per_client = materialised(reads.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("page_reads"),
+        F.count_distinct("book_id").alias("books_read")))
+    measures = ["page_reads", "books_read"]
+    median = per_client.agg(*[F.percentile_approx(m, 0.5, accuracy).alias(m) for m in measures]).first()
+    if median is None or median["page_reads"] is None:
+        return per_client.where(F.lit(False)).select(
+            "client_id", *measures, *[F.lit(0.0).alias(f"{m}_score") for m in measures])
+    mad = per_client.agg(*[
+        F.percentile_approx(F.abs(F.col(m) - F.lit(median[m])), 0.5, accuracy).alias(m)
+        for m in measures]).first()
+    scores = [((F.col(m) - F.lit(median[m])) / F.lit(float(max(mad[m], 1)))).alias(f"{m}_score")
+              for m in measures]
+    scored = per_client.select("client_id", *measures, *scores)
+    return scored.where((F.col("page_reads_score") > factor) | (F.col("books_read_score") > factor))
