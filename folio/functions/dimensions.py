@@ -94,7 +94,8 @@ def with_book_counted(
 ) -> DataFrame:
     """`reads` reduced to ``book_id`` and `keys`, with book `columns` and a row weight ``_n``.
 
-    Summing ``_n`` over any grouping gives the number of joined reads, and distinct counts
+    `reads` may already carry a weight ``_n`` (reads counted per key); otherwise each row
+    weighs 1. Summing ``_n`` over any grouping gives the number of joined reads, and distinct counts
     of `keys` or book columns are unchanged. When the book projection is proven small,
     every read joins a broadcast copy with weight 1, so the aggregation that follows is
     the only shuffle. Past that bound the reads are first counted per (``book_id``,
@@ -104,10 +105,11 @@ def with_book_counted(
     """
     b = book.select(F.col("uuid").alias("_uuid"), *columns)
     on = F.col("book_id") == F.col("_uuid")
+    weight = F.col("_n") if "_n" in reads.columns else F.lit(1).cast("long")
     if fits_broadcast(b, max_rows):
-        rows = reads.select("book_id", *keys, F.lit(1).cast("long").alias("_n"))
+        rows = reads.select("book_id", *keys, weight.alias("_n"))
         return rows.join(F.broadcast(b), on).drop("_uuid")
-    counted = reads.groupBy("book_id", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    counted = reads.groupBy("book_id", *keys).agg(F.sum(weight).alias("_n"))
     return counted.join(b, on).drop("_uuid")
 
 

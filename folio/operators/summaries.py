@@ -47,7 +47,10 @@ def reading_by_country(log: DataFrame, book: DataFrame, countries: DataFrame,
     table too large to broadcast is joined after the reads are cut to distinct
     (book, client, country) rows.
     """
-    reads = _reads(log, "client_id", "book_id", "country")
+    return _country_summary(_reads(log, "client_id", "book_id", "country"), book, countries, book_max_rows)
+
+
+def _country_summary(reads: DataFrame, book: DataFrame, countries: DataFrame, book_max_rows) -> DataFrame:
     rows = D.with_book_counted(reads, book, ["client_id", "country"], ["title"], book_max_rows)
     rows = D.with_country(rows, countries)
     return rows.groupBy("country_name", "title").agg(
@@ -60,7 +63,10 @@ def reading_by_language(log: DataFrame, book: DataFrame, languages: DataFrame,
 
     A book table too large to broadcast is joined to page reads counted per book.
     """
-    reads = _reads(log, "book_id")
+    return _language_summary(_reads(log, "book_id"), book, languages, book_max_rows)
+
+
+def _language_summary(reads: DataFrame, book: DataFrame, languages: DataFrame, book_max_rows) -> DataFrame:
     rows = D.with_book_counted(reads, book, [], ["title", "language"], book_max_rows)
     rows = D.with_language(rows, languages)
     return rows.groupBy("language_name").agg(
@@ -84,7 +90,12 @@ def reading_by_gender(log: DataFrame, book: DataFrame, app_user: DataFrame, gend
     A book table too large to broadcast is joined to page reads counted per (book,
     user), which also shrinks the user join that follows.
     """
-    reads = _reads(log, "book_id", "user_id").where(F.col("user_id").isNotNull())
+    return _gender_summary(_reads(log, "book_id", "user_id"), book, app_user, gender, book_max_rows)
+
+
+def _gender_summary(reads: DataFrame, book: DataFrame, app_user: DataFrame, gender: DataFrame,
+                    book_max_rows) -> DataFrame:
+    reads = reads.where(F.col("user_id").isNotNull())
     rows = D.with_book_counted(reads, book, ["user_id"], ["title"], book_max_rows)
     rows = D.with_gender(D.with_user(rows, app_user, ["usergender"]), gender)
     agg = rows.groupBy("gender_name").agg(
@@ -93,6 +104,24 @@ def reading_by_gender(log: DataFrame, book: DataFrame, app_user: DataFrame, gend
     return agg.withColumn("pages_per_book", pages_per_title())
 
 
+def page_read_counts(log: DataFrame) -> DataFrame:
+    """Page reads counted per (book, client, country, user) in ``_n``: the input of all three
+    page-read summaries, so a refresh that computes them together scans the log once."""
+    return _reads(log, "book_id", "client_id", "country", "user_id").groupBy(
+        "book_id", "client_id", "country", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def summaries_from_counts(counts: DataFrame, book: DataFrame, app_user: DataFrame, countries: DataFrame,
+                          languages: DataFrame, gender: DataFrame,
+                          book_max_rows: int | None = None) -> dict[str, DataFrame]:
+    """The three page-read summaries from `page_read_counts`; same rows as from the log."""
+    return {
+        "reading_by_country": _country_summary(counts, book, countries, book_max_rows),
+        "reading_by_language": _language_summary(counts, book, languages, book_max_rows),
+        "reading_by_gender": _gender_summary(counts, book, app_user, gender, book_max_rows),
+    }
+
+
 def search_summary(log: DataFrame) -> DataFrame:
     """Searches per raw term, repeated rows and result paging included."""
     return (log.where(W.is_search())

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from folio import schemas
 from folio.operators import summaries as A
+from folio.operators.models import materialised
 from folio.plans.warehouse import ALL_TABLES, LOADED, Warehouse
 from folio.sources import archive as AR
 from folio.sources import lookups as LK
@@ -65,17 +66,27 @@ def warehouse_setup(spark: SparkSession, wh: Warehouse, countries_csv: str, lang
     return spark.createDataFrame(rows, COUNTS)
 
 
-def compute_summaries(wh: Warehouse, book: DataFrame | None = None, users: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The four summaries over everything loaded, as lazy DataFrames."""
+def compute_summaries(wh: Warehouse, book: DataFrame | None = None, users: DataFrame | None = None,
+                      read_counts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four summaries over everything loaded, as lazy DataFrames.
+
+    `read_counts`, when given, is ``page_read_counts`` of the loaded log, which the three
+    page-read summaries then share instead of each scanning the log.
+    """
     log = wh.source_rows("request_log")
     book = wh.source_rows("book") if book is None else book
     users = wh.source_rows("app_user") if users is None else users
-    return {
-        "reading_by_country": A.reading_by_country(log, book, wh.table("countries")),
-        "reading_by_language": A.reading_by_language(log, book, wh.table("languages")),
-        "reading_by_gender": A.reading_by_gender(log, book, users, wh.table("gender")),
-        "search_summary": A.search_summary(log),
-    }
+    countries, languages, gender = wh.table("countries"), wh.table("languages"), wh.table("gender")
+    if read_counts is None:
+        out = {
+            "reading_by_country": A.reading_by_country(log, book, countries),
+            "reading_by_language": A.reading_by_language(log, book, languages),
+            "reading_by_gender": A.reading_by_gender(log, book, users, gender),
+        }
+    else:
+        out = A.summaries_from_counts(read_counts, book, users, countries, languages, gender)
+    out["search_summary"] = A.search_summary(log)
+    return out
 
 
 def refresh_summaries(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -89,11 +100,14 @@ def refresh_summaries(spark: SparkSession, wh: Warehouse) -> DataFrame:
     staged: dict[str, str] = {}
     # The dimensions are read once for the three summaries that join them: a dimension
     # with years of day partitions is costly to list and open, and it is small next to
-    # the log. The log itself is scanned per summary, pruned to the columns each needs.
+    # the log. The log is scanned once for the three page-read summaries: its page reads
+    # are counted per (book, client, country, user) and that much smaller table is
+    # checkpointed, so a lost executor recomputes nothing from the log.
     book = wh.source_rows("book").persist()
     users = wh.source_rows("app_user").persist()
+    read_counts = materialised(A.page_read_counts(wh.source_rows("request_log")))
     try:
-        for name, rows in compute_summaries(wh, book, users).items():
+        for name, rows in compute_summaries(wh, book, users, read_counts).items():
             staged[name] = wh.stage(rows, name)
         for name, qualified in staged.items():
             wh.replace(name, spark.table(qualified))

@@ -62,3 +62,19 @@ def test_large_book_table_is_joined_after_counting(spark, data_root):
     join_at = plan.index("Join Inner")
     assert "Aggregate [book_id" in plan[join_at:], plan
     assert "BroadcastHint" not in plan and "broadcast" not in plan.lower(), plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("book_max_rows", [None, 0])
+def test_summaries_from_shared_read_counts_match_sql(spark, data_root, scale, book_max_rows):
+    """The refresh computes three summaries from one count of page reads; same rows."""
+    from folio.tables import Tables
+    d = f"{data_root}/{scale}"
+    t = Tables(spark, d)
+    counts = A.page_read_counts(t.request_log)
+    out = A.summaries_from_counts(counts, t.book, t.app_user, t.countries, t.languages, t.gender, book_max_rows)
+    con = duck(d)
+    for name, sql in [("reading_by_country", A.READING_BY_COUNTRY_SQL),
+                      ("reading_by_language", A.READING_BY_LANGUAGE_SQL),
+                      ("reading_by_gender", A.READING_BY_GENDER_SQL)]:
+        assert_same_bag(rows_of_spark(out[name]), rows_of_duck(con, sql), name)
