@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.operators.models import materialised
+
 
 def _cut(df: DataFrame) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    return df.checkpoint(eager=True) if sc.getCheckpointDir() else df.cache()
+    return materialised(df)
 
 
 def client_user_links(log: DataFrame) -> DataFrame:
