@@ -1,12 +1,8 @@
 """Linking devices of the same person: connected components of clients joined by user ids.
 
-Two clients are linked when both appear with one registered user id. Components are found
-by label propagation on the client–user graph: every client starts with its own id as
-label; each round a user takes the smallest label of its clients and each client the
-smallest label of its users. Each round is two joins and two grouped minimums, so a
-user with very many clients is reduced on the map side; labels stop changing after a
-number of rounds bounded by the component's diameter. Lineage is cut each round with a
-reliable checkpoint in the session's checkpoint folder.
+Two clients are linked when both appear with one registered user id. Every client of a user
+is linked to the user's smallest client, so a user with very many clients costs one link
+each, and the components of those links are the groups.
 """
 
 from __future__ import annotations
@@ -14,10 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _cut(df: DataFrame) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    return df.checkpoint(eager=True) if sc.getCheckpointDir() else df.cache()
+from folio.functions.components import connected_components
+from folio.staging import staged
 
 
 def client_user_links(log: DataFrame) -> DataFrame:
@@ -28,24 +22,14 @@ def client_user_links(log: DataFrame) -> DataFrame:
 
 def connected_clients(links: DataFrame) -> DataFrame:
     """(client_id, group_id): the smallest client id of each client's component."""
-    links = _cut(links)
-    labels = _cut(links.select("client_id").distinct().withColumn("group_id", F.col("client_id")))
-    while True:
-        by_user = (links.join(labels, "client_id")
-                        .groupBy("user_id").agg(F.min("group_id").alias("_u")))
-        new = (links.join(by_user, "user_id")
-                    .groupBy("client_id").agg(F.min("_u").alias("group_id")))
-        new = _cut(new)
-        changed = (new.join(labels.withColumnRenamed("group_id", "_old"), "client_id")
-                      .where(F.col("group_id") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
+    first = links.groupBy("user_id").agg(F.min("client_id").alias("b"))
+    pairs = links.join(first, "user_id").select(F.col("client_id").alias("a"), "b")
+    return connected_components(pairs).select(F.col("node").alias("client_id"), F.col("component").alias("group_id"))
 
 
 def reader_identity_groups(log: DataFrame) -> DataFrame:
     """Per linked client: its group (smallest client id), and the group's clients and users."""
-    links = client_user_links(log)
+    links = staged(client_user_links(log), "client-links")
     groups = connected_clients(links)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_clients"))
     users = (links.join(groups, "client_id").select("group_id", "user_id").distinct()
