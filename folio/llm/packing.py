@@ -11,12 +11,13 @@ length. The histogram and the patterns have a size set by the sequence length al
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from zlib import crc32
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -27,34 +28,72 @@ from folio.staging import staged
 
 #: Texts are cut before each space that begins a word: no token of a byte-level BPE spans that place.
 WORD_START = re.compile(r"(?= \S)")
-#: Distinct pieces of text whose ids a task remembers.
-REMEMBERED = 400_000
+#: Distinct pieces of text whose ids a Python process remembers.
+REMEMBERED = 1_000_000
 
+#: The split pattern of the byte-level pre-tokenizer.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path)
+def fast_encoder(path: str) -> Callable[[str], list[int]]:
+    """The ids of a text without special tokens, for a byte-level BPE whose merges are in the order of their ids.
+
+    tiktoken merges the same vocabulary several times as fast as tokenizers does.
+    """
+    from tiktoken import Encoding
+
+    with open(path, encoding="utf-8") as file:
+        saved = json.load(file)
+    vocabulary, merges = saved["model"]["vocab"], saved["model"]["merges"]
+    joined = ["".join(m if isinstance(m, list) else m.split(" ")) for m in merges]
+    if saved["pre_tokenizer"]["type"] != "ByteLevel" or [vocabulary[x] for x in joined] != list(range(256, 256 + len(joined))):
+        raise ValueError(f"{path} is no byte-level BPE with its merges in the order of their ids")
+    # The file writes printable bytes as themselves and the others as characters from 256 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [x for x in range(256) if x not in printable]
+    byte = {chr(x): x for x in printable} | {chr(256 + i): x for i, x in enumerate(others)}
+    special = {x["content"] for x in saved["added_tokens"]}
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    return Encoding("pieces", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
+class OddSpace(KeyError):
+    """A part between two spaces that is empty or begins with white space."""
 
 
 class IdBytes(dict):
-    """The ids of short pieces of text, as little-endian 32-bit bytes, worked out on first use."""
+    """Ids as little-endian 32-bit bytes; remembers those of parts of texts that follow a space."""
 
     def __init__(self, path: str):
         super().__init__()
-        self.encode = _tokenizer(path).encode
+        from tokenizers import Tokenizer
+
+        self.whole, self.encode = Tokenizer.from_file(path), fast_encoder(path)
+        special = [x.content for x in self.whole.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, part: str) -> bytes:
+        if not part or part[0].isspace():
+            raise OddSpace(part)
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[piece] = np.array(self.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self[part] = array("I", self.encode(" " + part)).tobytes()
         return ids
 
-    def of(self, text: str, specials: re.Pattern | None) -> bytes:
-        if specials and specials.search(text):  # a special string may hold or adjoin a space
-            return np.array(self.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join([self[x] for x in WORD_START.split(text)])
+    def of(self, text: str) -> bytes:
+        if self.special.search(text):  # a special string is one token, wherever it stands
+            return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
+        first, *parts = text.split(" ")
+        try:
+            return array("I", self.encode(first)).tobytes() + b"".join([self[x] for x in parts])
+        except OddSpace:
+            return b"".join([self[x[1:]] if x[:1] == " " and x[1:2].strip() else array("I", self.encode(x)).tobytes()
+                             for x in WORD_START.split(text)])
+
+
+@lru_cache(maxsize=1)
+def id_bytes(path: str) -> IdBytes:
+    return IdBytes(path)
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, length: int, doc_id: str, text: str, end_id: int) -> DataFrame:
@@ -66,14 +105,11 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, length: int, doc_id: str,
                                 "ids_crc32 long, doc_tokens long, _task int, _nth long")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = IdBytes(tokenizer)
-        special = [t.content for t in _tokenizer(tokenizer).get_added_tokens_decoder().values()]
-        specials = re.compile("|".join(map(re.escape, special))) if special else None
-        end, task, seen = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), [0] * (length + 1)
+        known, end, task, seen = id_bytes(tokenizer), array("I", [end_id]).tobytes(), TaskContext.get().partitionId(), [0] * (length + 1)
         for batch in batches:
             source, rows = [], []
             for i, value in enumerate(batch.column(1)):
-                ids = known.of(value.as_py() or "", specials) + end
+                ids = known.of(value.as_py() or "") + end
                 for at in range(0, len(ids), 4 * length):
                     piece = ids[at:at + 4 * length]
                     n = len(piece) // 4
@@ -117,7 +153,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, doc_id:
     It is cut into pieces of `length` ids and a rest. Columns: doc_id; start (ids before the
     piece), length, ids_crc32 (of its little-endian unsigned 32-bit ids), doc_tokens,
     sequence_id, and offset within the sequence. Null and empty texts are one piece, the end
-    id alone. Rows are packed one by one, also those with equal or null ids.
+    id alone. `tokenizer` is the path, on every machine, of a tokenizers JSON file with a
+    byte-level BPE. Rows are packed one by one, also those with equal or null ids.
     """
     pieces = staged(tokenised_pieces(docs, tokenizer, length, doc_id, text, end_id), "pieces")
     per_task = pieces.groupBy("_task", "length").agg(F.count(F.lit(1)).alias("_n"))
