@@ -1,6 +1,6 @@
 """Joining facts to dimension and lookup tables.
 
-A dimension is broadcast only after a bounded count has shown that it is small; past
+A dimension is broadcast only after a count has shown that it is small; past
 that bound the join is left to a shuffle, where adaptive execution splits a skewed key
 (one book or one country can carry a large share of the log). Lookup codes are stored
 blank-padded, so their codes are right-trimmed before they are compared.
@@ -19,14 +19,14 @@ BROADCAST_MAX_ROWS = 500_000
 def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
     """True when `dim` has at most `max_rows` rows (default `BROADCAST_MAX_ROWS`).
 
-    Reads at most `max_rows + 1` rows.
+    A count without columns, which a Parquet scan answers from row counts alone.
     """
     bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return dim.limit(bound + 1).count() <= bound
+    return dim.count() <= bound
 
 
 def sized(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """`dim` with a broadcast hint when a bounded count proves it small, else unchanged."""
+    """`dim` with a broadcast hint when a count proves it small, else unchanged."""
     return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 

@@ -47,7 +47,7 @@ def search_term(url: Column | str = "url") -> Column:
 
 
 def _int_or_null(raw: Column) -> Column:
-    return F.when(raw.rlike(r"^[0-9]{1,10}$"), raw.try_cast("int"))
+    return F.when(raw.rlike(r"^[0-9]+$"), raw.try_cast("int"))
 
 
 def page_number(url: Column | str = "url") -> Column:
@@ -69,18 +69,31 @@ def _param_text(name: str, url: Column | str) -> Column:
     return F.regexp_extract(qs, r"(?:^|&)" + name + r"(?:=([^&]*))?(?:&|$)", 1)
 
 
+_NEXT = "%[89ab][0-9a-f]"  # a byte that continues a character in UTF-8
+#: Escapes of bytes that stand in no valid UTF-8 character, and all that may come before them.
+_NOT_UTF8 = (r"(?i)\G((?:[^%]++|%[0-7][0-9a-f]|%(?![0-9a-f]{2})|%(?:c[2-9a-f]|d[0-9a-f])" + _NEXT
+             + "|%e0%[ab][0-9a-f]" + _NEXT + "|%ed%[89][0-9a-f]" + _NEXT + "|%e[1-9a-cef]" + _NEXT * 2
+             + "|%f0%[9ab][0-9a-f]" + _NEXT * 2 + "|%f[1-3]" + _NEXT * 3 + "|%f4%8[0-9a-f]" + _NEXT * 2
+             + ")*+)%([89a-f][0-9a-f])")
+
+
+def _without_stray_bytes(text: Column) -> Column:
+    """`text` with the escapes of bytes that are not UTF-8 escaped once more, so decoding leaves them."""
+    return F.regexp_replace(text, _NOT_UTF8, "$1%25$2")
+
+
 def url_decoded(text: Column | str) -> Column:
-    """Decode ``+`` and ``%XX`` escapes as UTF-8; NULL when the escapes are malformed."""
-    return F.try_url_decode(_col(text))
+    """Decode ``+`` and ``%XX`` escapes as UTF-8; NULL when the escapes are malformed or not UTF-8."""
+    return F.when(_without_stray_bytes(_col(text)) == _col(text), F.try_url_decode(_col(text)))
 
 
 def lenient_url_decoded(text: Column | str) -> Column:
     """Decode ``+`` and ``%XX`` escapes as UTF-8, keeping malformed escapes as literal text.
 
-    A ``%`` that is not followed by two hex digits is first escaped as ``%25`` so that
-    the decoder leaves it alone instead of failing the whole value.
+    A ``%`` that is not followed by two hex digits, or that escapes a byte outside any UTF-8
+    character, is first escaped as ``%25`` so that the decoder leaves it alone.
     """
-    protected = F.regexp_replace(_col(text), r"%(?![0-9A-Fa-f]{2})", "%25")
+    protected = F.regexp_replace(_without_stray_bytes(_col(text)), r"%(?![0-9A-Fa-f]{2})", "%25")
     return F.coalesce(F.try_url_decode(protected), _col(text))
 
 

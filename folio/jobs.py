@@ -358,7 +358,8 @@ def reader_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def book_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unread books recommended to each reader by collaborative filtering."""
-    return M.book_recommendations(Tables(spark, tables_dir).request_log)
+    t = Tables(spark, tables_dir)
+    return M.book_recommendations(t.request_log, t.book)
 
 
 # Further analyses ---------------------------------------------------------------------------

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from folio.functions import dimensions as D
 from folio.functions import sequences as S
+from folio.functions import timerange as TR
 from folio.functions import weblog as W
 from folio.operators.summaries import PAGE_SQL
 
@@ -25,7 +26,7 @@ def language_supply_demand(book: DataFrame, languages: DataFrame, log: DataFrame
     """Each language's share of catalogue titles beside its share of titles read."""
     lb = D.with_language(book.select("uuid", "title", "language"), languages)
     available = lb.groupBy("language_name").agg(F.count_distinct("title").alias("books_available"))
-    reads = _reads(log, "book_id")
+    reads = _reads(log, "book_id").distinct()
     read_rows = D.join_dimension(reads, lb.select("uuid", "title", "language_name"),
                                  F.col("book_id") == F.col("uuid")).drop("uuid")
     read = read_rows.groupBy("language_name").agg(F.count_distinct("title").alias("books_read"))
@@ -82,7 +83,7 @@ def favourite_categories(
     k: int = 3,
 ) -> DataFrame:
     """The `k` most read categories per gender and per continent, ties by name."""
-    reads = _reads(log, "user_id", "country", "book_id")
+    reads = _reads(log, "user_id", "country", "book_id").groupBy("user_id", "country", "book_id").agg(F.count(F.lit(1)).alias("_n"))
     cats = book_category.where(F.col("name").isNotNull()).select(
         F.col("book_id").alias("_cat_book"), F.col("name").alias("category"))
     rows = D.join_dimension(reads, cats, F.col("book_id") == F.col("_cat_book")).drop("_cat_book")
@@ -90,13 +91,13 @@ def favourite_categories(
     by_gender = D.with_gender(
         D.with_user(rows.where(F.col("user_id").isNotNull()), app_user, ["usergender"]), gender)
     g = by_gender.groupBy(F.col("gender_name").alias("segment"), "category").agg(
-        F.count(F.lit(1)).alias("pages_read")).withColumn("dimension", F.lit("gender"))
+        F.sum("_n").alias("pages_read")).withColumn("dimension", F.lit("gender"))
 
     cc = country_continent.select(F.col("country_code").alias("_cc"), "continent")
     by_cont = D.join_dimension(rows, cc, F.col("country") == F.col("_cc"))
     c = (by_cont.where(F.col("continent").isNotNull())
                 .groupBy(F.col("continent").alias("segment"), "category")
-                .agg(F.count(F.lit(1)).alias("pages_read"))
+                .agg(F.sum("_n").alias("pages_read"))
                 .withColumn("dimension", F.lit("continent")))
 
     both = g.unionByName(c)
@@ -341,12 +342,12 @@ def new_book_uptake(log: DataFrame, book: DataFrame, days: int = 7) -> DataFrame
 
     Only books created during the log's span can be seen from launch, so a book is listed
     when its creation time is no earlier than the first request of the log. A uuid listed
-    twice with different creation times counts once per listing.
+    twice with different creation times counts once for each time; of several titles the first in order is shown.
     """
     reads = _reads(log, "client_id", "book_id", "created_at")
     log_start = log.agg(F.min("created_at")).first()[0]
-    books = (book.where(F.col("createtime").isNotNull() & (F.col("createtime") >= F.lit(log_start)))
-                 .select("uuid", "title", "createtime"))
+    since = F.lit(False) if log_start is None else F.col("createtime") >= TR.ntz(log_start)
+    books = book.where(since).groupBy("uuid", "createtime").agg(F.min("title").alias("title"))
     rows = D.join_dimension(reads, books, F.col("book_id") == F.col("uuid"), "inner")
     window_end = F.col("createtime") + F.make_dt_interval(F.lit(days))
     launched = rows.where((F.col("created_at") >= F.col("createtime")) & (F.col("created_at") < window_end))
@@ -368,8 +369,8 @@ GROUP BY b.author
 
 NEW_BOOK_UPTAKE_SQL = f"""
 WITH b AS (
-  SELECT uuid, title, createtime FROM book
-  WHERE createtime IS NOT NULL AND createtime >= (SELECT min(created_at) FROM request_log)
+  SELECT uuid, min(title) AS title, createtime FROM book
+  WHERE createtime >= (SELECT min(created_at) FROM request_log) GROUP BY uuid, createtime
 ), c AS (
   SELECT b.uuid, b.createtime, COUNT(DISTINCT l.client_id) AS readers, COUNT(*) AS pages_read
   FROM request_log l JOIN b ON l.book_id = b.uuid

@@ -74,11 +74,14 @@ def log_quality_report(log: DataFrame, book: DataFrame, app_user: DataFrame, cou
 def duplicate_request_ids(log: DataFrame) -> DataFrame:
     """Request ids delivered more than once, with the number of copies and whether all are equal.
 
-    Rows are first grouped on all columns (NULLs equal), so a heavily repeated id shrinks
-    to its distinct versions on the map side before any shuffle by id.
+    Only ids are counted over the whole log. The other columns are compared for repeated ids
+    alone; those rows are grouped on all columns (NULLs equal), so a heavily repeated id
+    shrinks to its distinct versions on the map side.
     """
     cols = log.columns
-    versions = log.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = log.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(F.col("id").alias("_id"))
+    versions = (log.join(repeated, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+                   .groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
     per_id = versions.groupBy("id").agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_versions"))
     return per_id.where(F.col("copies") >= 2).select(
         "id", F.col("copies").cast("long"), (F.col("_versions") == 1).alias("identical"))
@@ -107,7 +110,7 @@ x AS (
     COUNT(CASE WHEN country IS NOT NULL AND NOT country_known THEN 1 END) AS unknown_country,
     COUNT(CASE WHEN user_id = '' THEN 1 END) AS empty_user,
     COUNT(CASE WHEN user_id <> '' AND NOT user_known THEN 1 END) AS unknown_user,
-    COUNT(CASE WHEN url LIKE '/Book/Read/%page%' AND (CASE WHEN regexp_full_match(regexp_extract(url, '^[^?]*\\?(?:[^&]*&)*?page(?:=([^&]*))?(?:&|$)', 1), '[0-9]{1,10}') THEN TRY_CAST(regexp_extract(url, '^[^?]*\\?(?:[^&]*&)*?page(?:=([^&]*))?(?:&|$)', 1) AS INTEGER) END) IS NULL THEN 1 END) AS page_read_without_page
+    COUNT(CASE WHEN url LIKE '/Book/Read/%page%' AND (CASE WHEN regexp_full_match(regexp_extract(url, '^[^?]*\\?(?:[^&]*&)*?page(?:=([^&]*))?(?:&|$)', 1), '[0-9]+') THEN TRY_CAST(regexp_extract(url, '^[^?]*\\?(?:[^&]*&)*?page(?:=([^&]*))?(?:&|$)', 1) AS INTEGER) END) IS NULL THEN 1 END) AS page_read_without_page
   FROM x
 )
 SELECT issue, CAST(rows AS BIGINT) AS rows FROM c

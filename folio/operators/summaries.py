@@ -144,7 +144,7 @@ _PAGE_READ = "url LIKE '/Book/Read/%page%'"
 _SEARCH = "starts_with(url, '/Search/Results?Query=')"
 _TERM = "regexp_extract(url, '(?s)^.*Query=([^&]*)', 1)"
 _PARAM = ("CASE WHEN regexp_full_match(regexp_extract(url, '^[^?]*\\?(?:[^&]*&)*?{name}(?:=([^&]*))?(?:&|$)', 1), "
-          "'[0-9]{{1,10}}') THEN TRY_CAST(regexp_extract(url, '^[^?]*\\?(?:[^&]*&)*?{name}(?:=([^&]*))?(?:&|$)', 1) "
+          "'[0-9]+') THEN TRY_CAST(regexp_extract(url, '^[^?]*\\?(?:[^&]*&)*?{name}(?:=([^&]*))?(?:&|$)', 1) "
           "AS INTEGER) END")
 PAGE_SQL = _PARAM.format(name="page")
 PAGE_SIZE_SQL = _PARAM.format(name="pageSize")

@@ -28,6 +28,7 @@ from folio.operators.models import materialised
 from folio.plans.warehouse import ALL_TABLES, LOADED, Warehouse
 from folio.sources import archive as AR
 from folio.sources import lookups as LK
+from folio.staging import staged as parsed
 
 STATUS = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -195,17 +196,24 @@ def backfill(
     return spark.createDataFrame(statuses, STATUS)
 
 
-def snapshot_load(spark: SparkSession, wh: Warehouse, table: str, snapshot: str,
-                  exclude_days: Iterable[dt.date] = ()) -> DataFrame:
-    """Replace a dimension with a full headerless CSV snapshot, partitioned by creation day.
-
-    Rows created on `exclude_days` are left out; rows without a creation time are kept.
-    """
+def _parsed_snapshot(spark: SparkSession, table: str, snapshot: str, exclude_days: Iterable[dt.date]) -> DataFrame:
+    """The rows of a snapshot file, read to its end, without those created on `exclude_days`."""
     rows = AR.read_table_dump(spark, snapshot, table)
     days = [AR.as_day(d) for d in exclude_days]
     if days:
         created = F.to_date(schemas.TIME_COLUMN[table])
         rows = rows.where(created.isNull() | ~created.isin(days))
+    return parsed(rows, table)
+
+
+def snapshot_load(spark: SparkSession, wh: Warehouse, table: str, snapshot: str,
+                  exclude_days: Iterable[dt.date] = ()) -> DataFrame:
+    """Replace a dimension with a full headerless CSV snapshot, partitioned by creation day.
+
+    Rows created on `exclude_days` are left out; rows without a creation time are kept. The
+    snapshot is parsed before the table is emptied, so a malformed one changes nothing.
+    """
+    rows = _parsed_snapshot(spark, table, snapshot, exclude_days)
     wh.truncate(table)
     wh.append(table, rows, files_per_day=1)
     return wh.table(table)
@@ -218,9 +226,11 @@ def clean_start(spark: SparkSession, wh: Warehouse, raw_dir: str,
     Summaries are left as they are. Returns each loaded table's row count afterwards.
     """
     days = [AR.as_day(d) for d in replay_days]
+    snapshots = {t: _parsed_snapshot(spark, t, f"{raw_dir.rstrip('/')}/{t}.csv", days) for t in ("book", "app_user")}
     wh.truncate("request_log")
-    for t in ("book", "app_user"):
-        snapshot_load(spark, wh, t, f"{raw_dir.rstrip('/')}/{t}.csv", days)
+    for t, rows in snapshots.items():
+        wh.truncate(t)
+        wh.append(t, rows, files_per_day=1)
     rows = [(t, wh.row_count(t)) for t in LOADED]
     return spark.createDataFrame(rows, COUNTS)
 
@@ -236,13 +246,14 @@ def reload_day(spark: SparkSession, wh: Warehouse, archive_root: str, day: dt.da
     """Drop a day from the tables and load it again from its archived dumps, then refresh.
 
     Recovers a daily load that stopped midway: whatever part of the day was appended is
-    removed first, so the result equals one uninterrupted load of the day.
+    removed first, so the result equals one uninterrupted load of the day. All dumps are
+    parsed before any table changes, so a missing or malformed one changes nothing.
     """
     d = AR.as_day(day)
     statuses = []
-    for t in tables:
+    dumps = {t: parsed(AR.read_table_dump(spark, AR.dump_path(archive_root, t, d), t), t) for t in tables}
+    for t, rows in dumps.items():
         wh.drop_days(t, [d])
-        rows = AR.read_table_dump(spark, AR.dump_path(archive_root, t, d), t)
         wh.append(t, rows, day=d)
         n = wh.table(t).where(F.col(schemas.LOAD_DAY) == F.lit(d)).count()
         statuses.append((t, d, "reloaded", n))

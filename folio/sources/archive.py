@@ -8,6 +8,7 @@ CSV defaults break several of these, so both sides set their options explicitly:
 * timestamps carry six fractional digits;
 * NULL is written as a bare empty field and ``''`` as ``""``. The reader's own NULL
   marker is set to a NUL character, so only a bare empty field reads as NULL;
+* lines end with a newline; a carriage return is part of its value;
 * values may span lines, so a file cannot be split while reading; the writer leaves
   one part file per task, which keeps the read parallel.
 
@@ -39,6 +40,7 @@ READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "lineSep": "\n",
     "mode": "FAILFAST",
     "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",

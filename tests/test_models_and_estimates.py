@@ -88,7 +88,7 @@ def test_recommendations_are_unread_and_complete(spark, data_root):
     rows = recs.collect()
     con = duck(d)
     read = set(con.execute("SELECT DISTINCT client_id, book_id FROM request_log "
-                           "WHERE url LIKE '/Book/Read/%page%' AND book_id IS NOT NULL").fetchall())
+                           "WHERE url LIKE '/Book/Read/%page%' AND book_id IN (SELECT uuid FROM book)").fetchall())
     books = {b for _, b in read}
     readers = {c for c, _ in read}
     per_client = defaultdict(list)
