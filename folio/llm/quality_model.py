@@ -25,6 +25,9 @@ from folio.staging import staged
 STATISTICS = ("log_chars", "n_words", "mean_word", "upper", "digits", "marks", "symbols", "bars", "exclaimed",
               "different_words", "same_as_last", "repeated_lines", "line_words", "beyond_ascii")
 
+#: How many different hashes of ids choose the examples.
+HASHES = 2**40
+
 _UPPER, _DIGITS = bytes(range(0x41, 0x5B)), bytes(range(0x30, 0x3A))
 _MARKS, _SYMBOLS = b".,;:?'\"()-", b"#*$%&<>@^~=+_{}[]\\/"
 
@@ -87,7 +90,8 @@ def fit_rules(examples: DataFrame, trees: int = 20, depth: int = 3, penalty: flo
         return constant
     fits = [F.expr(re.sub(r"\[(\w+)\]", r"stats.\1", r)).cast("double").alias(f"r{i}") for i, r in enumerate(rules)]
     fitted = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(flat.select("label", *fits))
-    line = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False).fit(fitted)
+    # Hundreds of passes over few rows: with up to four tasks, a pass is one stage.
+    line = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False).fit(fitted.coalesce(4))
     weights = [(r, float(w)) for r, w in zip(rules, line.coefficients.toArray()) if w]
     return RuleModel(float(line.intercept), tuple(weights))
 
@@ -97,13 +101,15 @@ def with_quality_score(docs: DataFrame, labels: DataFrame, most_examples: int =
     """`docs` with the column `into`: how likely each text has label 1, from 0 to 1.
 
     `labels` names documents by `doc_id`. The model is fitted to at most `most_examples` of
-    them, those whose ids have the lowest hashes; every document is scored. Labels that are
+    them, chosen by the hashes of their ids; every document is scored. Labels that are
     null or name no document, and documents without an id, teach nothing. An id with several
     labels counts once for each. Null and empty texts get a score like others.
     """
-    chosen = (labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
-                    .select(F.col(doc_id).alias("_id"), F.col(label).alias("label"))
-                    .orderBy(F.xxhash64("_id"), "_id", "label").limit(most_examples))
+    known = (labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
+                   .select(F.col(doc_id).alias("_id"), F.col(label).alias("label"), F.pmod(F.xxhash64(doc_id), F.lit(HASHES)).alias("_hash")))
+    # The filter leaves about as many as are wanted, so that no task sorts many more.
+    chosen = (known.where(F.col("_hash") < HASHES * most_examples / max(known.count(), 1))
+                   .orderBy("_hash", "_id", "label").limit(most_examples).drop("_hash"))
     stats = per_text(statistics, ", ".join(f"{x} double" for x in STATISTICS))
     examples = staged(docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("_id")).select("label", stats(text).alias("stats")),
                       "examples")
