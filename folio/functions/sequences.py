@@ -117,37 +117,6 @@ def with_neighbours(
     return out.drop("_rec", "_prev_in", "_next_in", "_prev_edge", "_next_edge", BUCKET)
 
 
-def running_count(
-    df: DataFrame,
-    keys: Sequence[str],
-    flag: str,
-    out: str,
-    time_col: str = "created_at",
-    tiebreak: str = "id",
-    unit: str = "hour",
-    max_bucket_rows: int | None = MAX_BUCKET_ROWS,
-    hot: DataFrame | None = None,
-) -> DataFrame:
-    """Add `out`: the number of rows with `flag` true so far in the key's sequence.
-
-    Bucketed like `with_neighbours`: a running count within (key, bucket) plus the total
-    of all earlier buckets of the key.
-    """
-    keys = list(keys)
-    b = bucketed(df, keys, time_col, unit, max_bucket_rows, hot)
-    w = (Window.partitionBy(*keys, BUCKET).orderBy(time_col, tiebreak)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    f = F.col(flag).cast("long")
-    b = b.withColumn("_run_in", F.sum(f).over(w))
-    per_bucket = b.groupBy(*keys, BUCKET).agg(F.sum(f).alias("_n"))
-    wk = (Window.partitionBy(*keys).orderBy(BUCKET)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    per_bucket = per_bucket.select(*keys, BUCKET, F.coalesce(F.sum("_n").over(wk), F.lit(0)).alias("_before"))
-    return (b.join(per_bucket, [*keys, BUCKET], "inner")
-             .withColumn(out, F.col("_before") + F.col("_run_in"))
-             .drop("_before", "_run_in", BUCKET))
-
-
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],

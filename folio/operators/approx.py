@@ -1,19 +1,18 @@
 """Approximate answers with bounded error and bounded memory per group, for fast dashboards.
 
-* distinct readers use HyperLogLog++ sketches (``approx_count_distinct``), merged across
-  tasks, instead of shipping every client id of a group to one task. Spark's sketch has
-  no sparse mode, so a small group can lose a reader to a register collision (5 read as
-  4 is a 20% error); groups whose estimate is below `exact_below` are therefore counted
-  exactly, over only their own rows;
+* distinct readers use HyperLogLog sketches (``hll_sketch_agg``), merged across tasks,
+  instead of shipping every client id of a group to one task. Small groups are kept as
+  lists of hashes within the sketch, and so are exact or nearly so;
 * dwell quantiles use ``percentile_approx``, whose answers are values of the group;
-* heavy-hitter search terms use the frequent-items summary of Karp, Schenker and
-  Papadimitriou (``DataFrame.stat.freqItems``), which keeps at most 1/support counters
-  per task, and then count the few candidates exactly.
+* heavy-hitter search terms use the frequent-items sketch behind ``approx_top_k``, which
+  keeps a bounded number of counters however many terms there are.
+
+Each reads the log once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions import dimensions as D
@@ -21,41 +20,23 @@ from folio.functions import weblog as W
 from folio.operators import behaviour as B
 
 
-def distinct_estimate(rows: DataFrame, group: list[str], column: str, rsd: float, exact_below: int) -> DataFrame:
-    """Per group, the number of distinct non-NULL `column` values, estimated.
+def distinct_estimate(column: str, precision: int) -> Column:
+    """Estimated number of distinct non-NULL values, with a relative standard error of 1.04 / sqrt(2 ** precision)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, precision)), F.lit(0)).cast("long")
 
-    Groups estimated at or above `exact_below` keep the sketch's estimate, whose
-    relative error is about `rsd`; smaller groups get their exact count.
-    """
-    est = rows.groupBy(*group).agg(F.approx_count_distinct(column, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*[F.col(g).alias(f"_k_{g}") for g in group])
-    cond = [F.col(g).eqNullSafe(F.col(f"_k_{g}")) for g in group]
-    cond_all = cond[0]
-    for c in cond[1:]:
-        cond_all = cond_all & c
-    exact = (rows.join(small, cond_all, "left_semi")
-                 .groupBy(*group).agg(F.count_distinct(column).alias("_exact")))
-    exact = exact.select(*[F.col(g).alias(f"_k_{g}") for g in group], "_exact")
-    return (est.join(exact, cond_all, "left")
-               .select(*group, F.coalesce("_exact", "_est").alias("_estimate")))
-
-
-def approx_readers_by_country(
-    log: DataFrame, book: DataFrame, countries: DataFrame, rsd: float = 0.02, exact_below: int = 200
-) -> DataFrame:
-    """Estimated distinct readers per (country name, title), relative standard deviation `rsd`."""
+
+def approx_readers_by_country(log: DataFrame, book: DataFrame, countries: DataFrame, precision: int = 12) -> DataFrame:
+    """Estimated distinct readers per (country name, title)."""
     reads = log.where(W.is_page_read()).select("client_id", "book_id", "country")
     rows = D.with_country(D.with_book_counted(reads, book, ["client_id", "country"], ["title"]), countries)
-    return distinct_estimate(rows, ["country_name", "title"], "client_id", rsd, exact_below).withColumnRenamed(
-        "_estimate", "readers_estimate")
+    return rows.groupBy("country_name", "title").agg(distinct_estimate("client_id", precision).alias("readers_estimate"))
 
 
-def approx_daily_readers(log: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def approx_daily_readers(log: DataFrame, precision: int = 14) -> DataFrame:
     """Exact page reads and estimated distinct readers per day."""
     reads = log.where(W.is_page_read()).select("client_id", F.to_date("created_at").alias("day"))
-    pages = reads.groupBy("day").agg(F.count(F.lit(1)).alias("page_reads"))
-    est = distinct_estimate(reads, ["day"], "client_id", rsd, exact_below)
-    return pages.join(est, "day").select("day", "page_reads", F.col("_estimate").alias("readers_estimate"))
+    return reads.groupBy("day").agg(F.count(F.lit(1)).alias("page_reads"),
+                                    distinct_estimate("client_id", precision).alias("readers_estimate"))
 
 
 def approx_dwell_quantiles(
@@ -75,19 +56,13 @@ def approx_dwell_quantiles(
         F.col("_q")[1].cast("long").alias("p90_dwell_us"))
 
 
-def approx_top_search_terms(log: DataFrame, min_share: float = 0.01, support: float = 0.005) -> DataFrame:
-    """Search terms with at least `min_share` of all searches, with their counts.
+def approx_top_search_terms(log: DataFrame, min_share: float = 0.0075, counters: int = 10_000) -> DataFrame:
+    """Search terms with about `min_share` of all searches or more, with their estimated counts.
 
-    The frequent-items pass returns every term above `support` (plus some false positives)
-    while holding at most ``1/support`` counters per task; only those candidates, at most
-    ``1/support`` of them, are then counted exactly, so no term is missed or over-counted.
+    A count is off by at most 3.5 / `counters` of all searches.
     """
     terms = log.where(W.is_search()).select(W.search_term().alias("term"))
-    freq = terms.stat.freqItems(["term"], support).first()
-    candidates = list(freq[0]) if freq is not None else []
-    if not candidates:
-        return terms.where(F.lit(False)).select("term", F.lit(0).cast("long").alias("searches_estimate"))
-    total = terms.count()
-    counted = terms.where(F.col("term").isin(candidates)).groupBy("term").agg(
-        F.count(F.lit(1)).alias("searches_estimate"))
-    return counted.where(F.col("searches_estimate") >= F.lit(min_share * total))
+    most = int(1 / min_share) + 1
+    found = terms.agg(F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k(term, {most}, {counters})").alias("_top"))
+    return (found.select("_n", F.inline("_top").alias("term", "searches_estimate"))
+                 .where(F.col("searches_estimate") >= min_share * F.col("_n")).select("term", "searches_estimate"))

@@ -6,7 +6,9 @@ Ten tables: ``book``, ``app_user`` and ``request_log`` as loaded, each partition
 
 Days are the unit of change. A day is loaded by appending one partition, deleted by
 dropping it, and tested for presence by reading only that partition, so none of these
-operations scans the history. Tables are managed by Spark, so ``TRUNCATE TABLE`` and
+operations scans the history. The request log also takes streamed batches. Within a day,
+each has a partition of its own (``load_batch``), so a batch that is delivered again replaces
+itself. Tables are managed by Spark, so ``TRUNCATE TABLE`` and
 ``ALTER TABLE ... DROP PARTITION`` remove their files.
 """
 
@@ -25,6 +27,9 @@ from folio import schemas
 LOADED = ("book", "app_user", "request_log")
 ALL_TABLES = (*LOADED, "countries", "languages", "gender", *schemas.SUMMARY_TABLES)
 
+#: ``load_batch`` of the rows that don't come from a stream.
+DAILY = "daily"
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -51,7 +56,7 @@ class Warehouse:
 
     def table(self, table: str) -> DataFrame:
         """A warehouse table as a DataFrame."""
-        return self.spark.table(self.name(table))
+        return self.spark.table(self.name(table)).drop(schemas.LOAD_BATCH)
 
     def source_rows(self, table: str) -> DataFrame:
         """A loaded table without its partition column, as the source had it."""
@@ -61,8 +66,9 @@ class Warehouse:
 
     def _create_loaded(self, t: str) -> None:
         cols = schemas.ddl(schemas.SOURCE_TABLES[t])
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(t)} ({cols}, `{schemas.LOAD_DAY}` date) "
-                       f"USING parquet PARTITIONED BY (`{schemas.LOAD_DAY}`)")
+        parts = {schemas.LOAD_DAY: "date"} | ({schemas.LOAD_BATCH: "string"} if t == "request_log" else {})
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(t)} ({cols}, {', '.join(f'`{k}` {v}' for k, v in parts.items())}) "
+                       f"USING parquet PARTITIONED BY ({', '.join(f'`{k}`' for k in parts)})")
 
     def create_tables(self) -> None:
         """Create the ten tables where they do not exist yet; existing ones are kept."""
@@ -114,13 +120,33 @@ class Warehouse:
             spread = F.pmod(F.xxhash64(*[F.col(f.name) for f in fields]), F.lit(files_per_day))
             parts = self.spark.sparkContext.defaultParallelism
             out = out.repartition(parts, F.col(schemas.LOAD_DAY), spread)
+        if table == "request_log":
+            out = out.withColumn(schemas.LOAD_BATCH, F.lit(DAILY))
         out.write.insertInto(self.name(table))
 
+    def put_batch(self, rows: DataFrame, batch: str) -> None:
+        """Add streamed request rows to the log, or replace them if `batch` is there already."""
+        fields = schemas.SOURCE_TABLES["request_log"].fields
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields], F.to_date(schemas.TIME_COLUMN["request_log"]),
+                          F.lit(batch))
+        conf, mode = rows.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+        before = conf.get(mode)
+        conf.set(mode, "dynamic")  # only partitions that get rows are overwritten
+        try:
+            out.write.insertInto(self.name("request_log"), overwrite=True)
+        finally:
+            conf.set(mode, before)
+
     def drop_days(self, table: str, days: list[dt.date]) -> None:
         """Remove the rows of the given days from a loaded table; rows without a time stay."""
         for d in days:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS "
-                           f"PARTITION (`{schemas.LOAD_DAY}` = DATE'{d.isoformat()}')")
+            day = f"`{schemas.LOAD_DAY}` = DATE'{d.isoformat()}'"
+            found = [day]
+            if table == "request_log":
+                names = self.spark.sql(f"SHOW PARTITIONS {self.name(table)} PARTITION ({day})").collect()
+                found = [f"{day}, `{schemas.LOAD_BATCH}` = '{r[0].rpartition('=')[2]}'" for r in names]
+            for part in found:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({part})")
 
     # Whole-table replacement ---------------------------------------------------------
 

@@ -120,6 +120,8 @@ TIME_COLUMN = {
 
 # Partition column of the three loaded warehouse tables.
 LOAD_DAY = "load_day"
+#: Second partition column of the request log: which load or streamed batch brought a row.
+LOAD_BATCH = "load_batch"
 
 
 def ddl(schema: T.StructType) -> str:
