@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +49,11 @@ SUMMARY_COUNTS = T.StructType([
     T.StructField("row_count", T.LongType()),
 ])
 
+# Most rows that a snapshot load writes to one file of a day, roughly.
+ROWS_PER_FILE = 1_000_000
+# How many dumps of a backfill are written at once.
+DUMPS_AT_ONCE = 8
+
 # Days still to be replayed after a reset, by default.
 REPLAY_DAYS = (dt.date(2023, 6, 5), dt.date(2023, 6, 6), dt.date(2023, 6, 7))
 
@@ -172,9 +179,8 @@ def backfill(
     The end state equals one `daily_etl` per day, in any order.
     """
     days = _days(AR.as_day(first_day), AR.as_day(last_day))
-    for t in LOADED:
-        for d in days:
-            AR.write_dump(source.day(t, d), AR.dump_path(archive_root, t, d))
+    with ThreadPoolExecutor(DUMPS_AT_ONCE) as pool:
+        list(pool.map(lambda x: AR.write_dump(source.day(*x), AR.dump_path(archive_root, *x)), product(LOADED, days)))
     statuses = []
     for t in LOADED:
         present = {r[0] for r in wh.loaded_days(t, days[0], days[-1]).collect()}
@@ -215,7 +221,7 @@ def snapshot_load(spark: SparkSession, wh: Warehouse, table: str, snapshot: str,
     """
     rows = _parsed_snapshot(spark, table, snapshot, exclude_days)
     wh.truncate(table)
-    wh.append(table, rows, files_per_day=1)
+    wh.append(table, rows, rows_per_file=ROWS_PER_FILE)
     return wh.table(table)
 
 
@@ -230,7 +236,7 @@ def clean_start(spark: SparkSession, wh: Warehouse, raw_dir: str,
     wh.truncate("request_log")
     for t, rows in snapshots.items():
         wh.truncate(t)
-        wh.append(t, rows, files_per_day=1)
+        wh.append(t, rows, rows_per_file=ROWS_PER_FILE)
     rows = [(t, wh.row_count(t)) for t in LOADED]
     return spark.createDataFrame(rows, COUNTS)
 

@@ -102,24 +102,26 @@ class Warehouse:
         return part.select(schemas.LOAD_DAY).distinct()
 
     def append(self, table: str, rows: DataFrame, day: dt.date | None = None,
-               files_per_day: int | None = None) -> None:
+               rows_per_file: int | None = None) -> None:
         """Append source-shaped `rows` to a loaded table.
 
         Each row's partition is `day` when given, else the day of its time column.
-        With `files_per_day`, rows are first clustered by day (and a hash of the row into
-        that many parts), so a load spanning years of days writes a few files per day
-        instead of one per day from every task.
+        With `rows_per_file`, rows are first clustered by day, and a day with more rows is cut
+        by a hash of the row. So a load spanning years of days writes one file for a small day
+        instead of one from every task, and no task gets all of a large day.
         """
         fields = schemas.SOURCE_TABLES[table].fields
         part = F.lit(day).cast("date") if day is not None else F.to_date(schemas.TIME_COLUMN[table])
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields], part.alias(schemas.LOAD_DAY))
-        if files_per_day:
+        if rows_per_file:
             # An explicit partition count keeps the write spread over every core:
             # adaptive execution would otherwise coalesce a small dimension into one task
             # that writes every day's file in turn.
-            spread = F.pmod(F.xxhash64(*[F.col(f.name) for f in fields]), F.lit(files_per_day))
+            files = out.groupBy(F.col(schemas.LOAD_DAY).alias("_day")).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+            spread = F.pmod(F.xxhash64(*[F.col(f.name) for f in fields]), F.col("_files"))
             parts = self.spark.sparkContext.defaultParallelism
-            out = out.repartition(parts, F.col(schemas.LOAD_DAY), spread)
+            out = (out.join(files, F.col(schemas.LOAD_DAY).eqNullSafe(F.col("_day")))
+                      .repartition(parts, F.col(schemas.LOAD_DAY), spread).drop("_day", "_files"))
         if table == "request_log":
             out = out.withColumn(schemas.LOAD_BATCH, F.lit(DAILY))
         out.write.insertInto(self.name(table))

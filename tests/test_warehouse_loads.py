@@ -95,3 +95,13 @@ def test_stream_feeds_the_warehouse_log(spark, warehouse, tmp_path):
     assert sorted(map(repr, wh.source_rows("request_log").collect())) == sorted(map(repr, requests(spark, DAYS).collect()))
     names = [r[0] for r in spark.sql(f"SHOW PARTITIONS {wh.name('request_log')}").collect()]
     assert len(names) == 2 and not any("None" in n for n in names)
+
+
+def test_large_day_is_cut_into_files(spark, warehouse):
+    wh, day = warehouse(), dt.datetime(2023, 6, 3)
+    books = rows(spark, "book", [{"uuid": f"b{i}", schemas.TIME_COLUMN["book"]: t} for i in range(40) for t in (day, None)])
+    wh.append("book", books, rows_per_file=10)
+    stored = wh.source_rows("book")
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, books.collect()))
+    files = wh.table("book").select(schemas.LOAD_DAY, F.input_file_name()).distinct().groupBy(schemas.LOAD_DAY).count().collect()
+    assert len(files) == 2 and all(r["count"] > 1 for r in files)
