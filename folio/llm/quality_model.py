@@ -13,7 +13,8 @@ import math
 import re
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,9 +73,46 @@ def tree_rules(description: str) -> list[str]:
     return list(dict.fromkeys(rules))
 
 
+def lasso_weights(fits: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float, exact_to: float = 1e-5,
+                  most_steps: int = 200) -> np.ndarray:
+    """The intercept and the weight of each column of `fits` that minimise logistic loss plus `penalty` times all |weights|.
+
+    Row i stands for `counts[i]` examples. Newton's method: each step minimises the loss's
+    parabola plus the penalty, one weight after the other, and is halved until the loss falls.
+    """
+    x = np.column_stack([np.ones(len(fits)), fits])
+    share = counts / counts.sum()
+    price = np.full(x.shape[1], penalty)
+    price[0] = 0.0
+
+    def loss(w: np.ndarray) -> float:
+        return share @ (np.logaddexp(0.0, x @ w) - labels * (x @ w)) + price @ np.abs(w)
+
+    weights = np.zeros(x.shape[1])
+    for _ in range(most_steps):
+        chance = 1 / (1 + np.exp(-(x @ weights)))
+        slope = x.T @ (share * (chance - labels))
+        bend = (x * (share * chance * (1 - chance))[:, None]).T @ x + 1e-9 * np.eye(x.shape[1])
+        step = np.zeros(x.shape[1])
+        for _ in range(100):
+            last = step.copy()
+            for j in range(len(step)):
+                best = weights[j] + step[j] - (slope[j] + bend[j] @ step) / bend[j, j]
+                step[j] = np.sign(best) * max(abs(best) - price[j] / bend[j, j], 0.0) - weights[j]
+            if np.abs(step - last).max() < exact_to / 10:
+                break
+        while np.abs(step).max() >= exact_to and loss(weights + step) > loss(weights):
+            step /= 2
+        if np.abs(step).max() < exact_to:
+            break
+        weights += step
+    return weights
+
+
 def fit_rules(examples: DataFrame, trees: int = 20, depth: int = 3, penalty: float = 0.002, seed: int = 7) -> RuleModel:
     """Fit to rows of a struct column `stats` and a column `label` of 0 and 1.
 
+    Their number must be bounded: the rules' weights are found on the driver.
     With labels of one kind only, or none, the model is that constant share of label 1.
     """
     n, positive = examples.agg(F.count(F.lit(1)), F.sum("label")).first()
@@ -88,12 +126,12 @@ def fit_rules(examples: DataFrame, trees: int = 20, depth: int = 3, penalty: flo
     rules = tree_rules(forest.toDebugString)
     if not rules:
         return constant
-    fits = [F.expr(re.sub(r"\[(\w+)\]", r"stats.\1", r)).cast("double").alias(f"r{i}") for i, r in enumerate(rules)]
-    fitted = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(flat.select("label", *fits))
-    # Hundreds of passes over few rows: with up to four tasks, a pass is one stage.
-    line = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False).fit(fitted.coalesce(4))
-    weights = [(r, float(w)) for r, w in zip(rules, line.coefficients.toArray()) if w]
-    return RuleModel(float(line.intercept), tuple(weights))
+    # Examples that fit the same rules are one row, so few and short rows reach the weights' hundreds of passes.
+    fits = F.concat(*(F.when(F.expr(re.sub(r"\[(\w+)\]", r"stats.\1", r)), "1").otherwise("0") for r in rules))
+    rows = examples.groupBy(fits.alias("fits"), "label").agg(F.count(F.lit(1)).alias("n")).orderBy("fits", "label").collect()
+    table = np.frombuffer("".join(r.fits for r in rows).encode(), np.uint8).reshape(len(rows), len(rules)) == ord("1")
+    intercept, *weights = lasso_weights(table, np.array([float(r.label) for r in rows]), np.array([float(r.n) for r in rows]), penalty).tolist()
+    return RuleModel(intercept, tuple((r, w) for r, w in zip(rules, weights) if w))
 
 
 def with_quality_score(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, doc_id: str = "doc_id",
@@ -102,8 +140,8 @@ def with_quality_score(docs: DataFrame, labels: DataFrame, most_examples: int =
 
     `labels` names documents by `doc_id`. The model is fitted to at most `most_examples` of
     them, chosen by the hashes of their ids; every document is scored. Labels that are
-    null or name no document, and documents without an id, teach nothing. An id with several
-    labels counts once for each. Null and empty texts get a score like others.
+    null or name no document, and documents without an id, teach nothing. An id with both
+    labels counts once for each, and one of several documents' texts. Null and empty texts get a score like others.
     """
     known = (labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
                    .select(F.col(doc_id).alias("_id"), F.col(label).alias("label"), F.pmod(F.xxhash64(doc_id), F.lit(HASHES)).alias("_hash")))
@@ -111,7 +149,8 @@ def with_quality_score(docs: DataFrame, labels: DataFrame, most_examples: int =
     chosen = (known.where(F.col("_hash") < HASHES * most_examples / max(known.count(), 1))
                    .orderBy("_hash", "_id", "label").limit(most_examples).drop("_hash"))
     stats = per_text(statistics, ", ".join(f"{x} double" for x in STATISTICS))
-    examples = staged(docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("_id")).select("label", stats(text).alias("stats")),
-                      "examples")
+    texts = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text"))
+    found = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("_id", "label", stats("_text").alias("stats"))
+    examples = staged(found.groupBy("_id", "label").agg(F.min("stats").alias("stats")), "examples")
     model = fit_rules(examples)
     return docs.withColumn("_stats", stats(text)).withColumn(into, model.score("_stats")).drop("_stats")

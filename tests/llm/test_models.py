@@ -34,6 +34,32 @@ def test_quality_model_without_labels(spark):
     assert all(r.quality_score > 0.5 for r in quality_model.with_quality_score(documents(spark, ["a", None]), ones).collect())
 
 
+def test_lasso_weights_are_the_least_loss():
+    """At the minimum, a weight's slope equals the penalty where the weight isn't zero, and is no larger elsewhere."""
+    rng = np.random.default_rng(4)
+    fits = rng.random((300, 8)) < 0.4
+    fits[:, 7] = fits[:, 6]
+    labels = (rng.random(300) < 1 / (1 + np.exp(-2.0 * fits[:, 0] + 1.5 * fits[:, 1]))).astype(float)
+    counts = rng.integers(1, 5, 300).astype(float)
+    weights = quality_model.lasso_weights(fits, labels, counts, 0.02, exact_to=1e-9)
+    wrong = counts / counts.sum() * (1 / (1 + np.exp(-weights[0] - fits @ weights[1:])) - labels)
+    slopes = fits.T @ wrong
+    assert abs(wrong.sum()) < 1e-6 and np.abs(slopes).max() <= 0.02 + 1e-6
+    used = weights[1:] != 0
+    assert used[:2].all() and not used.all()
+    assert np.allclose(slopes[used], -0.02 * np.sign(weights[1:][used]), atol=1e-6)
+
+
+def test_quality_model_with_clashing_columns_and_repeated_documents(spark):
+    """An id's label counts once, however many rows the id has."""
+    docs = documents(spark, ["one two three", "a ### b", None]).selectExpr("*", "'x' AS label", "1 AS stats", "2 AS quality")
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    once = quality_model.with_quality_score(docs, labels)
+    twice = quality_model.with_quality_score(docs.unionByName(docs.where("doc_id = 0")), labels.unionByName(labels))
+    assert once.columns == [*docs.columns, "quality_score"]
+    assert {(r.doc_id, r.quality_score) for r in once.collect()} == {(r.doc_id, r.quality_score) for r in twice.collect()}
+
+
 SMALL = language_model.Sampling(symbols=50, chains=2, sweeps=6, settling=3)
 
 
