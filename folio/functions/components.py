@@ -28,6 +28,14 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("_m", "b")).distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has either one link to a smaller node or only links to larger ones."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up")))
+    nodes = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return nodes.where(F.col("down") + F.col("up") > 1).isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the links (a, b); a component is named by its smallest node.
 
@@ -39,16 +47,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     down = (links.where(F.col("a") != F.col("b"))
                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     alone, now = Stage(alone, "nodes"), Stage(down, "links")
-    seen = None
-    while True:
+    while not _all_stars(now.df):
         after = Stage(_small_star(_large_star(now.df)), "links")
         now.remove()
         now = after
-        mark = now.df.agg(F.count(F.lit(1)), F.sum(F.hash("a", "b").cast("decimal(38,0)")),
-                          F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == seen:
-            break
-        seen = mark
     members = now.df.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = now.df.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return (members.unionByName(roots)
