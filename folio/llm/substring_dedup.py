@@ -1,10 +1,13 @@
 """Removing passages that an earlier document already has.
 
-Documents are cut where a gear hash of the last four words says so, so a passage is cut at
-the same places in every document, whatever stands around it. A chunk runs from one such
-place to the first one at least `min_words` later. Chunks start at every place and so
-overlap; an inserted word spoils only the chunks around it. Equal chunks are found by their
-digests, and of the documents that have a chunk only the first keeps it.
+A passage counts as repeated from `min_words` words on: a word goes if any run of that many
+words around it also stands in an earlier document. So whole common runs are removed, to the
+word, and shorter ones stay.
+
+Digests of all runs would be as many as there are words. They are therefore only compared
+where a cheaper sign agrees: of the short word sequences within a run, the one whose hash is
+least ("winnowing": Schleimer, Wilkerson and Aiken). Equal runs have the same one, and
+neighbouring runs mostly share theirs, so there are few of them to compare.
 """
 
 from __future__ import annotations
@@ -22,80 +25,92 @@ from folio.staging import staged
 WORD = re.compile(r"\S+")
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 2**64)
+#: Words in the short sequences that are compared first.
+SIGN = 20
 
 FIELDS = "n_words long, n_removed long, starts array<long>, ends array<long>, text string"
 
 
-def cut_places(words: np.ndarray, share: float) -> np.ndarray:
-    """Positions where a gear hash of the four words before is among the lowest `share` of its values."""
-    gear = np.zeros(len(words) + 1, np.uint64)
-    for back in range(min(4, len(words))):  # h = (h << 16) + value of the word, which forgets all but four words
-        gear[back + 1:] += words[:len(words) - back] << np.uint64(16 * back)
-    places = gear < np.uint64(int(share * 2**64))
-    places[:4] = False
-    places[[0, -1]] = True  # a text's own ends are places too
-    return np.flatnonzero(places)
-
-
-def chunks(text: str | None, min_words: int, every: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, end and digest of each chunk; a text of fewer than `min_words` words has none."""
+def runs(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Digest and sign of the run of `min_words` words that starts at each word; a shorter text has none."""
     words = (text or "").split()
+    if len(words) < min_words:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     values = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    starts, stops = cut_places(values, 1 / every), cut_places(values, 1 / 2)
-    at = np.searchsorted(stops, starts + min_words)
-    starts, ends = starts[at < len(stops)], stops[at[at < len(stops)]]
     # Digests are differences of one running sum, moved to the same power of the base.
-    powers = np.full(len(words) + 1, BASE, np.uint64)
-    unpowers = np.full(len(words) + 1, UNBASE, np.uint64)
+    powers, unpowers = np.full(len(words), BASE, np.uint64), np.full(len(words), UNBASE, np.uint64)
     powers[0] = unpowers[0] = 1
     powers, unpowers = np.multiply.accumulate(powers), np.multiply.accumulate(unpowers)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers[:-1], dtype=np.uint64)])
-    return starts, ends, ((sums[ends] - sums[starts]) * unpowers[starts]).view(np.int64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers, dtype=np.uint64)])
+
+    def digests(size: int) -> np.ndarray:
+        return (sums[size:] - sums[:-size]) * unpowers[:len(words) - size + 1]
 
+    short = min(SIGN, min_words)
+    least = digests(short)
+    least = (least ^ (least >> np.uint64(29))) * np.uint64(BASE)
+    covered, wanted = 1, min_words - short + 1
+    while covered < wanted:
+        step = min(covered, wanted - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    return digests(min_words).view(np.int64), least.view(np.int64)
 
-def cut_out(text: str | None, digests: list[int] | None, min_words: int, every: int) -> tuple:
-    """The values of `FIELDS` for a text without the chunks of the given digests."""
+
+def cut_out(text: str | None, digests: list[int] | None, min_words: int) -> tuple:
+    """The values of `FIELDS` for a text without the runs of the given digests."""
     text = text or ""
     words = [m.start() for m in WORD.finditer(text)] + [len(text)]
     if not digests:
         return len(words) - 1, 0, [], [], text
-    starts, ends, found = chunks(text, min_words, every)
-    repeated = np.isin(found, np.array(digests, np.int64))
+    repeated = np.flatnonzero(np.isin(runs(text, min_words)[0], np.array(digests, np.int64)))
     cover = np.zeros(len(words) + 1, np.int64)
-    np.add.at(cover, starts[repeated] + 1, 1)
-    np.add.at(cover, ends[repeated] + 1, -1)
+    np.add.at(cover, repeated + 1, 1)
+    np.add.at(cover, repeated + min_words + 1, -1)
     edges = np.flatnonzero(np.diff(np.cumsum(cover) > 0))
     starts, ends = edges[::2].tolist(), edges[1::2].tolist()
     kept = [text[words[a]:words[b]] for a, b in zip([0, *ends], [*starts, len(words) - 1])]
     return len(words) - 1, sum(ends) - sum(starts), starts, ends, "".join(kept)
 
 
-def without_repeated_passages(docs: DataFrame, min_words: int = 20, every: int = 5, doc_id: str = "doc_id",
+def _shared(found: DataFrame) -> DataFrame:
+    """The digests of `found` (_id, _digest) that several documents have, and the first of these."""
+    first = found.groupBy("_digest").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"),
+                                         F.max(F.col("_id").isNull()).alias("_any"))
+    return first.where((F.col("_first") < F.col("_last")) | (F.col("_any") & F.col("_first").isNotNull())).select("_digest", "_first")
+
+
+def without_repeated_passages(docs: DataFrame, min_words: int = 51, doc_id: str = "doc_id",
                               text: str = "text", into: str = "passages") -> DataFrame:
     """`docs` with a struct column `into`: the values of `FIELDS`, and the ids of earlier documents.
 
     starts and ends are the removed spans, in words of the original text; text is what is
     left; first_ids are the documents that keep the removed passages, which are those with the
-    smallest ids. A passage shared by documents is missed only if no chunk lies within it: one
-    in 200 for passages of 51 words, one in thousands from 65 words on. Up to a few words at
-    its edges may stay.
+    smallest ids. Every passage of `min_words` words or more that an earlier document has is
+    removed whole, and nothing else is.
 
     Passages repeated within one document stay, and rows with equal ids are one document in
     this respect. Rows without an id give way to documents with one. Null and empty texts
     come back empty.
     """
-    def digests(x):
-        return (np.unique(chunks(x, min_words, every)[2]).tolist(),)
+    def signs(x):
+        return (np.unique(runs(x, min_words)[1]).tolist(),)
 
-    found = staged(docs.select(F.col(doc_id).alias("_id"), F.explode(per_text(digests, "d array<bigint>")(text)["d"]).alias("_digest")),
-                   "chunks")
-    first = found.groupBy("_digest").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"),
-                                         F.max(F.col("_id").isNull()).alias("_any"))
-    shared = first.where((F.col("_first") < F.col("_last")) | (F.col("_any") & F.col("_first").isNotNull()))
-    later = found.join(shared.select("_digest", "_first"), "_digest").where(~F.col("_id").eqNullSafe(F.col("_first")))
+    def suspected(x, wanted):
+        digests, signs = runs(x, min_words)
+        return (np.unique(digests[np.isin(signs, np.array(wanted, np.int64))]).tolist(),)
+
+    only = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
+    signed = staged(only.select("_id", F.explode(per_text(signs, "d array<bigint>")("_text")["d"]).alias("_digest")), "signs")
+    wanted = (signed.join(_shared(signed).select("_digest"), "_digest")
+                    .groupBy(F.col("_id").alias("_of")).agg(F.collect_set("_digest").alias("_signs")))
+    alike = only.join(wanted, F.col("_id").eqNullSafe(F.col("_of")))
+    found = staged(alike.select("_id", F.explode(per_text(suspected, "d array<bigint>")("_text", "_signs")["d"]).alias("_digest")), "runs")
+
+    later = found.join(_shared(found), "_digest").where(~F.col("_id").eqNullSafe(F.col("_first")))
     later = later.groupBy(F.col("_id").alias("_later")).agg(F.collect_set("_digest").alias("_digests"),
                                                             F.collect_set("_first").alias("_first_ids"))
-    cut = per_text(lambda x, y: cut_out(x, y, min_words, every), FIELDS)
+    cut = per_text(lambda x, y: cut_out(x, y, min_words), FIELDS)
     return (docs.join(later, F.col(doc_id).eqNullSafe(F.col("_later")), "left")
                 .withColumn(into, cut(text, "_digests"))
                 .withColumn(into, F.col(into).withField("first_ids", F.coalesce("_first_ids", F.array().cast(later.schema["_first_ids"].dataType))))
