@@ -1,36 +1,40 @@
 """Scoring documents with a hierarchical Pitman-Yor language model.
 
-The most frequent tokens are the model's symbols; every other token is the symbol "rare word"
-and is then drawn from the distribution of rare words. The symbols that follow each symbol are
-the customers of its own restaurant, and all these restaurants get their dishes from one
-parent restaurant, whose customers are their tables (Teh, "A Hierarchical Bayesian Language
-Model based on Pitman-Yor Processes"). Gibbs sampling seats the customers: those of one dish
-in one restaurant get up together and are seated again, given how all others sit. The
-predictive probabilities are averaged over several sweeps of several independent chains.
-
-The corpus is counted by Spark and every document takes part. What is sampled is the table of
-symbol pairs, whose size is set by the number of symbols, not by the corpus; each task
-samples one chain. Counts of rare words have no such bound and stay distributed.
+The words that follow each word are the customers of its own restaurant, and all these
+restaurants get their dishes from one parent restaurant, whose customers are their tables
+(Teh, "A Hierarchical Bayesian Language Model based on Pitman-Yor Processes"). A dish that the
+parent serves for the first time is a new word, so it has one table there for each word.
+Sampling seats the customers: in a sweep, those of each dish in each restaurant get up
+together and are seated again, given how all others sat after the sweep before. The
+probabilities are those at the mean number of tables over several sweeps of several chains.
+
+Every word has a restaurant, and every pair of words counts. Pairs are a table with a row for
+each, words in it are their 64-bit hashes, and a sweep seats its rows in parallel. The rows
+with the highest counts are also sent to all tasks, which spares most tokens a join.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.word_values import common_words, count_words
-from folio.staging import staged
+from folio.llm.word_values import common_words
+from folio.staging import Stage, staged
 
 #: Ends every document; no word can hold a space.
 END = " "
-RARE = 0
+#: In place of a context, marks what holds for a word alone.
+ALONE = 0
+#: Binary logarithm of the places in the table of frequent rows that tasks get.
+PLACES = 21
 
 #: White space that str.split() cuts at, too, though words may hold it.
 _SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -45,20 +49,33 @@ def tokens(text: str | None) -> list[str]:
     return [*(_WORD.findall(text) if _SPACE.search(text) else text.split()), END]
 
 
+def pairs_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context and word of each token of all texts, and each text's number of tokens; a text begins as if after an end."""
+    found = [np.fromiter(map(xxhash.xxh3_64_intdigest, tokens(x.as_py())), np.uint64) for x in texts]
+    word, sizes = np.concatenate(found).view(np.int64), np.array([len(x) for x in found])
+    context = np.roll(word, 1)
+    context[np.cumsum(sizes) - sizes] = word[-1]
+    return context, word, sizes
+
+
+def keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One well mixed number for each pair."""
+    mixed = context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
 @dataclass(frozen=True)
 class Sampling:
-    """How the model is sampled: symbols, independent chains, sweeps of each, and those that settle it."""
+    """How the model is sampled: independent chains, sweeps of each, and those that settle it."""
 
-    symbols: int = 2048
     chains: int = 4
     sweeps: int = 12
     settling: int = 6
     strength: float = 1.0
 
 
-def discount(counts: np.ndarray) -> float:
+def discount(one: int, two: int) -> float:
     """The usual estimate of a Pitman-Yor discount from how many counts are one and two."""
-    one, two = int((counts == 1).sum()), int((counts == 2).sum())
     return min(max(one / (one + 2 * two), 0.05), 0.95) if one else 0.5
 
 
@@ -83,72 +100,103 @@ def seat(n: np.ndarray, elsewhere: np.ndarray, p: np.ndarray, strength: float, d
     return tables
 
 
-def sample_chain(context: np.ndarray, word: np.ndarray, n: np.ndarray, how: Sampling, seed: int) -> np.ndarray:
-    """Predictive probabilities [context, word] of one chain, averaged over its sweeps after the settling ones."""
-    rng, size = np.random.default_rng(seed), how.symbols
-    d, customers = discount(n), np.bincount(context, n, size)
-    tables = np.ones(len(n), np.int64)
-    mean = np.zeros((size, size), np.float32)
-    for sweep in range(how.sweeps):
-        # The parent: its customers are the tables of all restaurants; its own dishes come from an even choice.
-        sent = np.bincount(word, tables, size).astype(np.int64)
-        served = np.flatnonzero(sent)
-        d0 = discount(sent[served])
-        own = seat(sent[served], np.full(len(served), len(served) - 1), np.full(len(served), 1 / size), how.strength, d0, rng)
-        parent = np.full(size, (how.strength + d0 * own.sum()) / size)
-        parent[served] += sent[served] - d0 * own
-        parent /= how.strength + sent.sum()
-
-        here = np.bincount(context, tables, size)
-        tables = seat(n, here[context] - tables, parent[word], how.strength, d, rng)
-        if sweep >= how.settling:
-            here = np.bincount(context, tables, size)
-            back = (how.strength + d * here) / (how.strength + customers)
-            mean += (back[:, None] * parent).astype(np.float32)
-            mean[context, word] += (n - d * tables) / (how.strength + customers[context])
-    return mean / (how.sweeps - how.settling)
-
-
-def _codes(text: str | None, symbols: dict[str, int], size: int) -> np.ndarray:
-    """context * size + word for each token of a text; a text begins as if after an end."""
-    ids = np.fromiter((symbols.get(x, RARE) for x in tokens(text)), np.int64)
-    return np.concatenate([ids[-1:], ids[:-1]]) * size + ids
-
-
-def count_pairs(texts: DataFrame, symbols: dict[str, int], size: int) -> DataFrame:
-    """(code, n): how often each pair of symbols occurs."""
-    sent = texts.sparkSession.sparkContext.broadcast(symbols)
-
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """(context, word, n): how often each word follows each other one."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
-                codes = [_codes(x.as_py(), sent.value, size) for x in batch.column(0)[at:at + 1000]]
-                code, n = np.unique(np.concatenate(codes), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(n.astype(np.int64))], ["code", "n"])
+                context, word, _ = pairs_of(batch.column(0)[at:at + 1000])
+                _, first, n = np.unique(keys(context, word), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(context[first]), pa.array(word[first]), pa.array(n.astype(np.int64))],
+                                                 ["context", "word", "n"])
 
-    return texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
-def symbol_model(texts: DataFrame, symbols: dict[str, int], how: Sampling) -> np.ndarray:
-    """log10 probabilities [context, word] of the symbols, averaged over all chains."""
-    spark = texts.sparkSession
-    pairs = count_pairs(texts, symbols, how.symbols).toArrow()  # at most symbols ** 2 rows
-    code, n = pairs["code"].to_numpy(), pairs["n"].to_numpy()
-    order = np.argsort(code)
-    sent = spark.sparkContext.broadcast((code[order], n[order]))
+def _with_tables(words: DataFrame, seated: DataFrame, names: list[str]) -> DataFrame:
+    """`words` with its tables in all restaurants (sent_...) and those in its own (here_...), for each column in `names`."""
+    sent = seated.groupBy("word").agg(*(F.sum(x).alias(f"_sent_{x}") for x in names))
+    here = seated.groupBy(F.col("context").alias("word")).agg(*(F.sum(x).alias(f"_here_{x}") for x in names))
+    return words.join(sent, "word", "left").join(here, "word", "left").select(
+        "word", "n", *((F.coalesce(f"_{kind}_{x}", F.lit(0)) + F.col(f"single_{kind}")).alias(f"{kind}_{x}")
+                       for kind in ("sent", "here") for x in names))
 
-    def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, n = sent.value
-        for batch in batches:
-            for seed in batch.column(0).to_pylist():
-                found = sample_chain(code // how.symbols, code % how.symbols, n, how, seed)
-                for context, row in enumerate(found):
-                    yield pa.RecordBatch.from_arrays([pa.array([context]), pa.array([row.tobytes()], pa.binary())], ["context", "p"])
 
-    mean = np.zeros((how.symbols, how.symbols), np.float32)
-    for row in spark.range(0, how.chains, 1, how.chains).mapInArrow(chains, "context long, p binary").toLocalIterator():
-        mean[row.context] += np.frombuffer(row.p, np.float32) / how.chains
-    return np.log10(mean)
+def sample(pairs: DataFrame, words: DataFrame, d: float, how: Sampling) -> tuple[DataFrame, float]:
+    """Pairs that occur more than once with their mean number of `tables`, and the parent's mean discount.
+
+    A pair that occurs once has one table, whatever the others do.
+    """
+    names = [f"t{k}" for k in range(how.chains)]
+    last = Stage(pairs.where("n > 1").select("*", *(F.lit(1).cast("long").alias(x) for x in names), F.lit(0).cast("long").alias("total")), "seats")
+    discounts = []
+    for sweep in range(how.sweeps):
+        totals = Stage(_with_tables(words, last.df, names), "tables")
+        sums = totals.df.agg(*(f(F.col(f"sent_{x}")).alias(f"{label}_{x}") for x in names for label, f in (
+            ("all", F.sum), ("one", lambda c: F.count_if(c == 1)), ("two", lambda c: F.count_if(c == 2))))).first().asDict()
+        parents = [(sums[f"all_{x}"] or 0, discount(sums[f"one_{x}"], sums[f"two_{x}"])) for x in names]
+        kept = sweep >= how.settling
+        discounts += [d0 for _, d0 in parents] if kept else []
+
+        def reseat(batches: Iterator[pa.RecordBatch], sweep=sweep, parents=parents, kept=kept) -> Iterator[pa.RecordBatch]:
+            rng = np.random.default_rng([sweep, TaskContext.get().partitionId()])
+            for batch in batches:
+                column = {x: batch.column(x).to_numpy() for x in batch.schema.names}
+                total, found = column["total"], []
+                for x, (everywhere, d0) in zip(names, parents):
+                    old = column[x]  # these leave the parent, but for the first, which is taken again at once
+                    p = (column[f"sent_{x}"] - old + 1 - d0) / (how.strength + everywhere - old + 1)
+                    found.append(seat(column["n"], column[f"here_{x}"] - old, p, how.strength, d, rng))
+                    total = total + found[-1] * kept
+                yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("context", "word", "n")), *map(pa.array, found), pa.array(total)],
+                                                 ["context", "word", "n", *names, "total"])
+
+        sent = totals.df.select("word", *(f"sent_{x}" for x in names))
+        here = totals.df.select(F.col("word").alias("context"), *(f"here_{x}" for x in names))
+        seats = Stage(last.df.join(sent, "word").join(here, "context").mapInArrow(reseat, last.df.schema), "seats")
+        last.remove()
+        totals.remove()
+        last = seats
+    kept = how.chains * (how.sweeps - how.settling)
+    return last.df.select("context", "word", "n", (F.col("total") / kept).alias("tables")), sum(discounts) / len(discounts)
+
+
+def probabilities(texts: DataFrame, how: Sampling) -> tuple[DataFrame, DataFrame, float]:
+    """(word, n, parent, back), (context, word, n, own), and the parent's probability of a new word.
+
+    After a context, a word has the probability own + back * parent: `own` is that of its pair,
+    or 0 for a pair that isn't there, and `back` is the context's, or 1 for a new one.
+    """
+    pairs = staged(count_pairs(texts), "pairs")
+    single = F.count_if(F.col("n") == 1)
+    words = staged(pairs.groupBy("word").agg(F.sum("n").alias("n"), single.alias("single_sent")).join(
+        pairs.groupBy(F.col("context").alias("word")).agg(single.alias("single_here")), "word"), "words")
+    counts = pairs.agg(single.alias("one"), F.count_if(F.col("n") == 2).alias("two")).first()
+    d = discount(counts.one, counts.two)
+    seated, d0 = sample(pairs, words, d, how)
+    totals = staged(_with_tables(words, seated, ["tables"]), "tables")
+    everywhere, types = totals.agg(F.coalesce(F.sum("sent_tables"), F.lit(0.0)), F.count(F.lit(1))).first()
+    customers = how.strength + F.col("n")
+    found = totals.select("word", "n", ((F.col("sent_tables") - d0) / (how.strength + everywhere)).alias("parent"),
+                          ((how.strength + d * F.col("here_tables")) / customers).alias("back"))
+    follows = seated.unionByName(pairs.where("n = 1").withColumn("tables", F.lit(1.0))).join(
+        totals.select(F.col("word").alias("context"), customers.alias("_customers")), "context")
+    return (found, follows.select("context", "word", "n", ((F.col("n") - d * F.col("tables")) / F.col("_customers")).alias("own")),
+            (how.strength + d0 * types) / (how.strength + everywhere))
+
+
+def word_model(texts: DataFrame, how: Sampling) -> tuple[DataFrame, float]:
+    """A table (context, word, n, value) whose values add up to log10 probabilities, and the value of a new word.
+
+    Each token counts with its word's row, whose context is `ALONE`, and with its pair's row if
+    there is one. As each token of a text is a context once and a word once, a word's row
+    holds both its part as a context and its part as a word.
+    """
+    words, pairs, new = probabilities(texts, how)
+    alone = words.select(F.lit(ALONE).cast("long").alias("context"), "word", "n", F.log10(F.col("parent") * F.col("back")).alias("value"))
+    follows = pairs.join(words.select("word", "parent"), "word").join(words.select(F.col("word").alias("context"), "back"), "context")
+    return staged(alone.unionByName(follows.select(
+        "context", "word", "n", F.log10(1 + F.col("own") / (F.col("back") * F.col("parent"))).alias("value"))), "model"), float(np.log10(new))
 
 
 def score_documents(docs: DataFrame, train: str, how: Sampling = Sampling(), doc_id: str = "doc_id",
@@ -166,63 +214,55 @@ def score_documents(docs: DataFrame, train: str, how: Sampling = Sampling(), doc
     result. Without any training text all tokens are new.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    learned = docs.where(train).select(text)
-    table = staged(count_words(learned, tokens), "words")
-    n_all, distinct = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = common_words(table).toArrow().to_pydict()
-    counts = dict(zip(common["word"], common["n"]))
-    frequent = sorted(((-n, w) for w, n in counts.items() if w != END))[:how.symbols - 2]
-    symbols = {w: i + 2 for i, (_, w) in enumerate(frequent)} | {END: 1}
-    model = symbol_model(learned, symbols, how) if n_all else np.full((how.symbols,) * 2, -np.log10(how.symbols))
-
-    # Rare words: a Pitman-Yor process of its own, in which each distinct word is one table.
-    rare = table.where(~F.col("word").isin(END)).join(
-        F.broadcast(docs.sparkSession.createDataFrame([(w,) for w in symbols], "word string")), "word", "left_anti")
-    r = rare.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("types"),
-                 F.count(F.when(F.col("n") == 1, 1)).alias("one"), F.count(F.when(F.col("n") == 2, 1)).alias("two")).first()
-    d = min(max(r.one / (r.one + 2 * r.two), 0.05), 0.95) if r.one else 0.5
-    new = float(np.log10((how.strength + d * r.types) / (how.strength + r.n)))
-    base = (n_all + 0.1 * (distinct + 1))
-    sent = docs.sparkSession.sparkContext.broadcast((counts, symbols, model))
+    model, new = word_model(docs.where(train).select(text), how)
+    n_all, distinct = model.where(F.col("context") == ALONE).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    base = n_all + 0.1 * (distinct + 1)
+
+    # Of frequent rows that fall on one place, the most frequent stays; the others are joined like rare ones.
+    common = common_words(model).toArrow().sort_by("n")
+    key = keys(common["context"].to_numpy(), common["word"].to_numpy())
+    places = np.zeros(2**PLACES, [("key", np.uint64), ("n", np.int64), ("value", np.float64)])
+    at = key >> np.uint64(64 - PLACES)
+    for name, column in (("key", key), ("n", common["n"].to_numpy()), ("value", common["value"].to_numpy())):
+        places[name][at] = column
+    sent = docs.sparkSession.sparkContext.broadcast(places)
 
     def known_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each document a row with what its common words add up to, and one for each other word."""
-        counts, symbols, model = sent.value
-        flat = model.ravel()
-        for batch in batches:
-            at, words, times, n, known, plain, full, rows = [], [], [], [], [], [], [], []
-            for i, value in enumerate(batch.column(2)):
-                parts = tokens(value.as_py())
-                seen = np.fromiter((counts.get(x, 0) for x in parts), np.int64, len(parts))
-                ids = np.fromiter((symbols.get(x, RARE) for x in parts), np.int64, len(parts))
-                score = flat[np.concatenate([ids[-1:], ids[:-1]]) * len(model) + ids].sum(dtype=np.float64)
-                found = seen > 0
-                score += np.log10((seen[found & (ids == RARE)] - d) / (how.strength + r.n)).sum()
-                rest = Counter([x for x, y in zip(parts, seen.tolist()) if not y]) or {parts[0]: 0}
-                zeros = [0] * (len(rest) - 1)
-                at += [i] * len(rest)
-                words += rest.keys()
-                times += rest.values()
-                n += [len(parts), *zeros]
-                known += [int(found.sum()), *zeros]
-                plain += [float(np.log10((seen[found] + 0.1) / base).sum()), *zeros]
-                full += [float(score), *zeros]
-                rows += [1, *zeros]
-            take = pa.array(at, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(take), batch.column(1).take(take), pa.array(words, pa.string()),
-                 *(pa.array(x, pa.int64()) for x in (times, n, known, rows)),
-                 *(pa.array(x, pa.float64()) for x in (plain, full))],
-                ["doc_id", "text_hash", "word", "times", "_tokens", "_known", "_rows", "_plain", "_full"])
-
-    schema = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, text_hash long, word string, times long, " \
+        """For each document a row with what its frequent rows add up to, and one for each other token and pair."""
+        places = sent.value
+        for whole in batches:
+            for start in range(0, len(whole), 1000):
+                batch = whole.slice(start, 1000)
+                context, word, sizes = pairs_of(batch.column(2))
+                size, of = len(batch), np.repeat(np.arange(len(batch)), sizes)
+                alone = np.full(len(word), ALONE, np.int64)
+                key = keys(np.concatenate([alone, context]), np.concatenate([word, word]))
+                row = places[key >> np.uint64(64 - PLACES)]
+                found = (row["key"] == key) & (row["n"] > 0)
+                known, both = found[:len(word)], np.concatenate([of, of])
+                plain = np.log10((row["n"][:len(word)][known] + 0.1) / base)
+                rest = both[~found]
+                zeros = np.zeros(len(rest), np.int64)
+                take = pa.array(np.concatenate([np.arange(size), rest]))
+                # A document's own row has a key that no pair has, so that these rows spread over all tasks.
+                own = batch.column(1).to_numpy() | 1
+                columns = [np.concatenate([own, np.concatenate([alone, context])[~found]]),
+                           np.concatenate([np.arange(size), np.concatenate([word, word])[~found]]),
+                           np.concatenate([sizes, zeros]), np.concatenate([np.bincount(of[known], minlength=size), zeros]),
+                           np.concatenate([np.ones(size, np.int64), zeros]),
+                           np.concatenate([np.bincount(of[known], plain, size), zeros]).astype(np.float64),
+                           np.concatenate([np.bincount(both[found], row["value"][found], size), zeros]).astype(np.float64)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(take), batch.column(1).take(take), *map(pa.array, columns)],
+                                                 ["doc_id", "text_hash", "context", "word", "_tokens", "_known", "_rows", "_plain", "_full"])
+
+    schema = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, text_hash long, context long, word long, " \
              "_tokens long, _known long, _rows long, _plain double, _full double"
-    found = source.mapInArrow(known_part, schema).join(table, "word", "left")
-    c, times = F.coalesce("n", F.lit(0)), F.col("times")
-    rare_score = F.when(c > 0, F.log10((c - d) / (how.strength + r.n))).otherwise(new)
+    found = source.mapInArrow(known_part, schema).join(model, ["context", "word"], "left")
+    single, c = F.col("context") == ALONE, F.coalesce("n", F.lit(0))
     totals = found.groupBy("doc_id", "text_hash").agg(
-        F.sum("_rows").alias("_r"), F.sum("_tokens").alias("_n"), F.sum(F.col("_known") + F.when(c > 0, times).otherwise(0)).alias("_k"),
-        F.sum(F.col("_plain") + times * F.log10((c + 0.1) / base)).alias("_b"), F.sum(F.col("_full") + times * rare_score).alias("_s"))
+        F.sum("_rows").alias("_r"), F.sum("_tokens").alias("_n"), F.sum(F.col("_known") + F.when(single & (c > 0), 1).otherwise(0)).alias("_k"),
+        F.sum(F.col("_plain") + F.when(single, F.log10((c + 0.1) / base)).otherwise(0)).alias("_b"),
+        F.sum(F.col("_full") + F.coalesce("value", F.when(single, new).otherwise(0.0))).alias("_s"))
     return totals.select("doc_id", "text_hash", F.expr("_n div _r").alias("n_tokens"), F.expr("_k div _r").alias("n_known"),
                          F.lit(n_all).cast("long").alias("train_tokens"), (F.col("_b") / F.col("_r")).alias("base_score"),
                          (F.col("_s") / F.col("_r")).alias("score"), F.explode(F.sequence(F.lit(1), "_r")).alias("_row")).drop("_row")

@@ -60,7 +60,7 @@ def test_quality_model_with_clashing_columns_and_repeated_documents(spark):
     assert {(r.doc_id, r.quality_score) for r in once.collect()} == {(r.doc_id, r.quality_score) for r in twice.collect()}
 
 
-SMALL = language_model.Sampling(symbols=50, chains=2, sweeps=6, settling=3)
+SMALL = language_model.Sampling(chains=2, sweeps=6, settling=3)
 
 
 def test_seating_matches_the_expected_tables():
@@ -70,11 +70,30 @@ def test_seating_matches_the_expected_tables():
     assert seated.mean() == pytest.approx(sum(strength / (strength + i) for i in range(n)), rel=0.02)
 
 
-def test_predictions_sum_to_one():
-    rng = np.random.default_rng(2)
-    code, n = np.unique(rng.zipf(1.5, 5000) % 2500, return_counts=True)
-    found = language_model.sample_chain(code // 50, code % 50, n, SMALL, 3)
-    assert found.min() > 0 and np.allclose(found.sum(axis=1), 1, atol=1e-4)
+def test_predictions_sum_to_one(spark):
+    """After every word, however rare, over all words and a new one."""
+    rng = random.Random(2)
+    vocabulary = words(rng, 80)
+    texts = [" ".join(rng.choices(vocabulary, range(1, 81), k=40)) for _ in range(60)]
+    found, pairs, new = language_model.probabilities(documents(spark, texts).select("text"), SMALL)
+    found, own = found.collect(), Counter()
+    for r in pairs.collect():
+        assert 0 < r.own < 1
+        own[r.context] += r.own
+    parent = sum(r.parent for r in found) + new
+    assert len(found) == len(set(vocabulary)) + 1 and min(r.parent for r in found) > 0
+    assert all(own[r.word] + r.back * parent == pytest.approx(1, abs=1e-6) for r in found)
+
+
+def test_rare_words_are_predicted_from_their_context(spark):
+    """3,000 words, each always followed by the same one: any next word is far likelier than one out of order."""
+    names = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(names[i:i + 30]) for i in range(0, 3000, 10)]
+    for at in (5, 2905):
+        texts += [" ".join(names[at:at + 20]), " ".join(names[at:at + 20:2] + names[at + 1:at + 20:2])]
+    rows = language_model.score_documents(documents(spark, texts), "doc_id < 300", SMALL).where("doc_id >= 300").collect()
+    scores = [r.score for r in sorted(rows, key=lambda r: r.doc_id)]
+    assert scores[0] > scores[1] + 20 and scores[2] > scores[3] + 20
 
 
 def test_scores(spark, monkeypatch):
