@@ -42,7 +42,7 @@ def site_rule(verdict: str, site: str) -> Rule:
 
 #: Sites of gambling, adult and link-farm pages, by words in their host names.
 HOST_WORDS = ("casino", "free-bets", "gambling", "porn", "xxx", "spam-farm", "link-farm", "cheap-pills", "viagra")
-GENERAL_RULES = tuple(Rule(f"*{word}*/**", "block", None, -1) for word in HOST_WORDS)
+GENERAL_RULES = tuple(Rule(f"*{word}*{path}", "block", None, -1) for word in HOST_WORDS for path in ("", "/**"))
 
 
 class Automaton:
