@@ -102,7 +102,7 @@ def refresh_summaries(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
     Distinct counts cannot be added across days, so nothing is merged. All four results
     are first written to staging tables; only when every one of them has been computed
-    are the summaries overwritten from the staged copies, so a failure while computing
+    do the staged tables take the places of the summaries, so a failure while computing
     leaves every summary as it was.
     """
     staged: dict[str, str] = {}
@@ -118,7 +118,7 @@ def refresh_summaries(spark: SparkSession, wh: Warehouse) -> DataFrame:
         for name, rows in compute_summaries(wh, book, users, read_counts).items():
             staged[name] = wh.stage(rows, name)
         for name, qualified in staged.items():
-            wh.replace(name, spark.table(qualified))
+            wh.swap(name, qualified)
     finally:
         for qualified in staged.values():
             wh.drop_staged(qualified)
@@ -216,27 +216,26 @@ def snapshot_load(spark: SparkSession, wh: Warehouse, table: str, snapshot: str,
                   exclude_days: Iterable[dt.date] = ()) -> DataFrame:
     """Replace a dimension with a full headerless CSV snapshot, partitioned by creation day.
 
-    Rows created on `exclude_days` are left out; rows without a creation time are kept. The
-    snapshot is parsed before the table is emptied, so a malformed one changes nothing.
+    Rows created on `exclude_days` are left out; rows without a creation time are kept. A
+    snapshot that can't be parsed or written to its end changes nothing.
     """
-    rows = _parsed_snapshot(spark, table, snapshot, exclude_days)
-    wh.truncate(table)
-    wh.append(table, rows, rows_per_file=ROWS_PER_FILE)
+    wh.replace_days(table, _parsed_snapshot(spark, table, snapshot, exclude_days), rows_per_file=ROWS_PER_FILE)
     return wh.table(table)
 
 
 def clean_start(spark: SparkSession, wh: Warehouse, raw_dir: str,
                 replay_days: Iterable[dt.date | str] = REPLAY_DAYS) -> DataFrame:
-    """Empty the three loaded tables and reload both dimensions without the replay days.
+    """Empty the request log and reload both dimensions without the replay days.
 
-    Summaries are left as they are. Returns each loaded table's row count afterwards.
+    Both snapshots are parsed before any table changes, and the log is emptied last, so a
+    failure loses nothing that can't be had by running again. Summaries are left as they are.
+    Returns each loaded table's row count afterwards.
     """
     days = [AR.as_day(d) for d in replay_days]
     snapshots = {t: _parsed_snapshot(spark, t, f"{raw_dir.rstrip('/')}/{t}.csv", days) for t in ("book", "app_user")}
-    wh.truncate("request_log")
     for t, rows in snapshots.items():
-        wh.truncate(t)
-        wh.append(t, rows, rows_per_file=ROWS_PER_FILE)
+        wh.replace_days(t, rows, rows_per_file=ROWS_PER_FILE)
+    wh.truncate("request_log")
     rows = [(t, wh.row_count(t)) for t in LOADED]
     return spark.createDataFrame(rows, COUNTS)
 
@@ -251,16 +250,15 @@ def reload_day(spark: SparkSession, wh: Warehouse, archive_root: str, day: dt.da
                tables: Iterable[str] = LOADED) -> DataFrame:
     """Drop a day from the tables and load it again from its archived dumps, then refresh.
 
-    Recovers a daily load that stopped midway: whatever part of the day was appended is
-    removed first, so the result equals one uninterrupted load of the day. All dumps are
+    Recovers a daily load that stopped midway: the dumps replace whatever part of the day was
+    appended, so the result equals one uninterrupted load of the day. All dumps are
     parsed before any table changes, so a missing or malformed one changes nothing.
     """
     d = AR.as_day(day)
     statuses = []
     dumps = {t: parsed(AR.read_table_dump(spark, AR.dump_path(archive_root, t, d), t), t) for t in tables}
     for t, rows in dumps.items():
-        wh.drop_days(t, [d])
-        wh.append(t, rows, day=d)
+        wh.replace_days(t, rows, [d])
         n = wh.table(t).where(F.col(schemas.LOAD_DAY) == F.lit(d)).count()
         statuses.append((t, d, "reloaded", n))
     refresh_summaries(spark, wh)

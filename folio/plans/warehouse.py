@@ -10,6 +10,10 @@ operations scans the history. The request log also takes streamed batches. Withi
 each has a partition of its own (``load_batch``), so a batch that is delivered again replaces
 itself. Tables are managed by Spark, so ``TRUNCATE TABLE`` and
 ``ALTER TABLE ... DROP PARTITION`` remove their files.
+
+Rows are replaced only by rows that have been written completely: days by Spark's dynamic
+partition overwrite, which moves new files into place when all are there, and whole tables by
+a new table that takes the name of the old one. A write that fails leaves what was there.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +82,10 @@ class Warehouse:
         for t, schema in {**schemas.LOOKUP_TABLES, **schemas.SUMMARY_TABLES}.items():
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(t)} ({schemas.ddl(schema)}) USING parquet")
 
+    def create_categories(self) -> None:
+        """Create the table of book categories, which only a warehouse kept level with its source has."""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name('book_category')} ({schemas.ddl(schemas.BOOK_CATEGORY)}) USING parquet")
+
     def truncate(self, table: str) -> None:
         """Remove every row of `table`, keeping its definition.
 
@@ -110,6 +119,10 @@ class Warehouse:
         by a hash of the row. So a load spanning years of days writes one file for a small day
         instead of one from every task, and no task gets all of a large day.
         """
+        self._shaped(table, rows, day, rows_per_file).write.insertInto(self.name(table))
+
+    def _shaped(self, table: str, rows: DataFrame, day: dt.date | None = None, rows_per_file: int | None = None) -> DataFrame:
+        """Source-shaped `rows` with the partition columns of `table`."""
         fields = schemas.SOURCE_TABLES[table].fields
         part = F.lit(day).cast("date") if day is not None else F.to_date(schemas.TIME_COLUMN[table])
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields], part.alias(schemas.LOAD_DAY))
@@ -122,49 +135,77 @@ class Warehouse:
             parts = self.spark.sparkContext.defaultParallelism
             out = (out.join(files, F.col(schemas.LOAD_DAY).eqNullSafe(F.col("_day")))
                       .repartition(parts, F.col(schemas.LOAD_DAY), spread).drop("_day", "_files"))
-        if table == "request_log":
-            out = out.withColumn(schemas.LOAD_BATCH, F.lit(DAILY))
-        out.write.insertInto(self.name(table))
+        return out.withColumn(schemas.LOAD_BATCH, F.lit(DAILY)) if table == "request_log" else out
 
     def put_batch(self, rows: DataFrame, batch: str) -> None:
         """Add streamed request rows to the log, or replace them if `batch` is there already."""
-        fields = schemas.SOURCE_TABLES["request_log"].fields
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields], F.to_date(schemas.TIME_COLUMN["request_log"]),
-                          F.lit(batch))
-        conf, mode = rows.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+        self.overwrite_partitions("request_log", self._shaped("request_log", rows).withColumn(schemas.LOAD_BATCH, F.lit(batch)))
+
+    def overwrite_partitions(self, table: str, rows: DataFrame) -> None:
+        """Replace those partitions of `table` that `rows`, which has all its columns, has any row of.
+
+        `rows` may read the table itself.
+        """
+        conf, mode = rows.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"  # a streamed batch has its own session
         before = conf.get(mode)
-        conf.set(mode, "dynamic")  # only partitions that get rows are overwritten
+        conf.set(mode, "dynamic")
         try:
-            out.write.insertInto(self.name("request_log"), overwrite=True)
+            rows.write.insertInto(self.name(table), overwrite=True)
         finally:
             conf.set(mode, before)
 
+    def replace_days(self, table: str, rows: DataFrame, days: Iterable[dt.date | None] | None = None,
+                     rows_per_file: int | None = None) -> None:
+        """Let `rows`, which are source-shaped, be all rows of `days` in a loaded table; None stands for rows without a time.
+
+        Without `days`, they are all rows of the table. New rows come before old ones go, so an
+        interruption loses nothing; the same call again completes it. `rows` is read several
+        times, so stage it if that is costly. If only one day is given, all rows go there.
+        """
+        days = None if days is None else list(days)
+        day = days[0] if days and len(days) == 1 else None
+        self.overwrite_partitions(table, self._shaped(table, rows, day, rows_per_file))
+        written = {r[0] for r in self._shaped(table, rows, day).select(schemas.LOAD_DAY).distinct().collect()}
+        old = [p for p in self.partitions(table) if p.get(schemas.LOAD_BATCH, DAILY) != DAILY or p[schemas.LOAD_DAY] not in written]
+        self.drop_partitions(table, old if days is None else [p for p in old if p[schemas.LOAD_DAY] in set(days)])
+
+    def partitions(self, table: str) -> list[dict]:
+        """The values of the partition columns in each partition of a loaded table."""
+        found = []
+        for (text,) in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect():
+            values = dict(x.split("=", 1) for x in text.split("/"))
+            day = values[schemas.LOAD_DAY]
+            found.append(values | {schemas.LOAD_DAY: None if day in ("null", "__HIVE_DEFAULT_PARTITION__") else dt.date.fromisoformat(day)})
+        return found
+
+    def drop_partitions(self, table: str, partitions: Iterable[dict]) -> None:
+        """Remove whole partitions, each given by the values of its columns."""
+        text = lambda v: "NULL" if v is None else f"DATE'{v.isoformat()}'" if isinstance(v, dt.date) else f"'{v}'"
+        for part in partitions:
+            values = ", ".join(f"`{k}` = {text(v)}" for k, v in part.items())
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({values})")
+
     def drop_days(self, table: str, days: list[dt.date]) -> None:
         """Remove the rows of the given days from a loaded table; rows without a time stay."""
-        for d in days:
-            day = f"`{schemas.LOAD_DAY}` = DATE'{d.isoformat()}'"
-            found = [day]
-            if table == "request_log":
-                names = self.spark.sql(f"SHOW PARTITIONS {self.name(table)} PARTITION ({day})").collect()
-                found = [f"{day}, `{schemas.LOAD_BATCH}` = '{r[0].rpartition('=')[2]}'" for r in names]
-            for part in found:
-                self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({part})")
+        self.drop_partitions(table, [p for p in self.partitions(table) if p[schemas.LOAD_DAY] in set(days)])
 
     # Whole-table replacement ---------------------------------------------------------
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace the contents of an unpartitioned table with `rows`.
-
-        `rows` must not read `table` itself; stage it first (see `stage`).
-        """
-        schema = self.table(table).schema
-        rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields]).write.insertInto(
-            self.name(table), overwrite=True)
-
-    def stage(self, rows: DataFrame, label: str) -> str:
-        """Write `rows` to a new staging table and return its qualified name."""
-        name = f"_stage_{label}_{uuid.uuid4().hex[:12]}"
-        rows.write.format("parquet").saveAsTable(self.name(name))
+        """Replace the contents of an unpartitioned table with `rows`, which may read the table itself."""
+        self.swap(table, self.stage(rows, table))
+
+    def swap(self, table: str, staged: str) -> None:
+        """Let the table made by `stage` take the place of an unpartitioned `table`, whose columns it has."""
+        old = self.name(f"_old_{table}_{uuid.uuid4().hex[:12]}")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {old}")
+        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.name(table)}")
+        self.spark.sql(f"DROP TABLE {old}")
+
+    def stage(self, rows: DataFrame, table: str) -> str:
+        """Write `rows` to a new table with the columns of `table` and return its qualified name."""
+        name = f"_stage_{table}_{uuid.uuid4().hex[:12]}"
+        rows.select([F.col(f.name).cast(f.dataType) for f in self.table(table).schema.fields]).write.format("parquet").saveAsTable(self.name(name))
         return self.name(name)
 
     def drop_staged(self, qualified: str) -> None:

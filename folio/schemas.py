@@ -90,6 +90,9 @@ SOURCE_TABLES = {
     "app_user": APP_USER,
 }
 
+# Tables that are kept equal to the source; categories have no time column.
+SYNCED_TABLES = {**SOURCE_TABLES, "book_category": BOOK_CATEGORY}
+
 LOOKUP_TABLES = {
     "countries": COUNTRIES,
     "languages": LANGUAGES,

@@ -70,6 +70,19 @@ def write_dump(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True if the dump at `path` was written to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def dump_days(spark: SparkSession, root: str, table: str) -> list[dt.date]:
+    """The days for which the archive under `root` holds a dump of `table`."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/dumps/*/*/*/{table}.csv")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(dt.date(*map(int, str(x.getPath().getParent()).split("/")[-3:])) for x in found)
+
+
 def read_dump(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a dump by position with `schema`; a malformed line fails the read."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)

@@ -25,6 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class Stage:
     """A DataFrame written to a new folder under the shared one; `df` reads it back."""
 
@@ -36,8 +42,7 @@ class Stage:
 
     def remove(self) -> None:
         """Delete the folder, which this object made, once nothing will read it any more."""
-        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        remove_own(self._spark, self.path)
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:
