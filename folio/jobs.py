@@ -23,6 +23,7 @@ from folio.operators import quality as Q
 from folio.operators import reports as R
 from folio.operators import search as SE
 from folio.operators import summaries as A
+from folio.operators import together as TG
 from folio.operators import traffic as TF
 from folio.tables import Tables, read_table
 
@@ -384,3 +385,32 @@ def new_book_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reading_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page reads and readers per weekday and hour of day."""
     return TF.reading_by_hour_of_day(Tables(spark, tables_dir).request_log)
+
+
+def device_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, readers and page reads per device platform and browser version."""
+    return TF.device_platforms(Tables(spark, tables_dir).request_log)
+
+
+def books_read_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of books that one in a thousand readers share, and how much more often than chance."""
+    t = Tables(spark, tables_dir)
+    return TG.books_read_together(t.request_log, t.book)
+
+
+def reading_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders in which one in a thousand readers go from book to book."""
+    t = Tables(spark, tables_dir)
+    return TG.reading_paths(t.request_log, t.book)
+
+
+def search_demand_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches per set of words beside the number of books that hold all of them."""
+    t = Tables(spark, tables_dir)
+    return SE.search_demand_coverage(t.request_log, t.book)
+
+
+def search_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest catalogue word for each searched word that the catalogue lacks."""
+    t = Tables(spark, tables_dir)
+    return SE.search_corrections(t.request_log, t.book)

@@ -157,3 +157,30 @@ SELECT CAST(isodow(created_at) AS INTEGER) AS weekday, CAST(hour(created_at) AS
 FROM request_log WHERE {_PAGE_READ}
 GROUP BY 1, 2
 """
+
+
+def device_platforms(log: DataFrame, platforms: tuple[str, ...] = ("Andro", "PhoneOS"), browser: str = "Brow") -> DataFrame:
+    """Requests, readers and page reads per device platform and major version of the browser.
+
+    The platform is the first of `platforms` in the user agent that a blank and a digit follow, and
+    the version is the number after `browser` and a slash; either is NULL where there is none.
+    """
+    literal = lambda name: "\\Q" + name.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+    found = lambda pattern: F.nullif(F.regexp_extract("user_agent", pattern, 1), F.lit(""))
+    # Few different user agents stand for many requests, so they are taken apart after counting.
+    page = W.is_page_read()
+    rows = log.select("user_agent", page.alias("_page"), F.when(page, F.col("client_id")).alias("_reader"))
+    counts = rows.groupBy("user_agent", "_reader").agg(F.count(F.lit(1)).alias("_n"), F.count_if("_page").alias("_pages"))
+    named = counts.select(found(f"({'|'.join(map(literal, platforms))}) [0-9]").alias("platform"),
+                          found(f"{literal(browser)}/([0-9]+)").try_cast("bigint").alias("browser_major"), "_reader", "_n", "_pages")
+    return named.groupBy("platform", "browser_major").agg(
+        F.sum("_n").alias("requests"), F.count_distinct("_reader").alias("readers"), F.sum("_pages").alias("page_reads"))
+
+
+DEVICE_PLATFORMS_SQL = """
+SELECT nullif(regexp_extract(user_agent, '(Andro|PhoneOS) [0-9]', 1), '') AS platform,
+       TRY_CAST(nullif(regexp_extract(user_agent, 'Brow/([0-9]+)', 1), '') AS BIGINT) AS browser_major,
+       count(*) AS requests, count(DISTINCT client_id) FILTER (WHERE url LIKE '/Book/Read/%page%') AS readers,
+       count(*) FILTER (WHERE url LIKE '/Book/Read/%page%') AS page_reads
+FROM request_log GROUP BY 1, 2
+"""

@@ -4,6 +4,7 @@ from folio import jobs
 from folio.operators import audience as AU
 from folio.operators import behaviour as B
 from folio.operators import quality as Q
+from folio.operators import together as TG
 from folio.operators import traffic as TF
 from tests.oracle import assert_same_bag, duck, rows_of_duck, rows_of_spark
 
@@ -50,6 +51,8 @@ ADDED = [
     (jobs.author_popularity, AU.AUTHOR_POPULARITY_SQL),
     (jobs.new_book_uptake, AU.NEW_BOOK_UPTAKE_SQL),
     (jobs.reading_by_hour_of_day, TF.READING_BY_HOUR_OF_DAY_SQL),
+    (jobs.device_platforms, TF.DEVICE_PLATFORMS_SQL),
+    (jobs.books_read_together, TG.BOOKS_READ_TOGETHER_SQL),
 ]
 
 
