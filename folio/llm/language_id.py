@@ -132,7 +132,8 @@ class Model:
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> Model:
     """A model of about `sample` texts of each language in `labelled`, or all if there are fewer.
 
-    A hash of a text decides whether it is in the sample, so equal input gives an equal model.
+    A hash of a text decides whether it is in the sample, so equal input gives an equal model and
+    copies of a text are in it together.
     Rows without a text or language teach nothing.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")

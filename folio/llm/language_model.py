@@ -8,50 +8,48 @@ Sampling seats the customers: in a sweep, those of each dish in each restaurant
 together and are seated again, given how all others sat after the sweep before. The
 probabilities are those at the mean number of tables over several sweeps of several chains.
 
-Every word has a restaurant, and every pair of words counts. Pairs are a table with a row for
-each, words in it are their 64-bit hashes, and a sweep seats its rows in parallel. The rows
-with the highest counts are also sent to all tasks, which spares most tokens a join.
+Every word has a restaurant, and every pair of words counts. A pair that occurs once has one
+table whatever the others do, so it needs no seating, and what it adds follows from its two
+words. It is looked up only for texts that aren't learned from. All other pairs are a table
+with a row for each, words in it are their 64-bit hashes, and a sweep seats its rows in
+parallel. The rows with the highest counts are also sent to all tasks, which spares most
+tokens a join.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.llm.phrases import MARKS, marked, united
 from folio.llm.word_values import common_words
 from folio.staging import Stage, staged
 
 #: Ends every document; no word can hold a space.
-END = " "
+END = b" "
 #: In place of a context, marks what holds for a word alone.
 ALONE = 0
 #: Binary logarithm of the places in the table of frequent rows that tasks get.
 PLACES = 21
 
-#: White space that str.split() cuts at, too, though words may hold it.
-_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_LOWER = {c: c + 32 for c in range(0x41, 0x5B)}
-
-
-def tokens(text: str | None) -> list[str]:
-    """Words between ASCII white space, with A-Z in lower case, then `END`."""
-    text = text or ""
-    text = text.lower() if text.isascii() else text.translate(_LOWER)
-    return [*(_WORD.findall(text) if _SPACE.search(text) else text.split()), END]
+_LEARNED = "_train"
 
 
 def pairs_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context and word of each token of all texts, and each text's number of tokens; a text begins as if after an end."""
-    found = [np.fromiter(map(xxhash.xxh3_64_intdigest, tokens(x.as_py())), np.uint64) for x in texts]
+    """Context and word of each token of all texts, and each text's number of tokens; a text begins as if after an end.
+
+    Tokens are the words between ASCII white space, with A-Z in lower case, then `END`. Methods of
+    bytes change and split at ASCII characters only.
+    """
+    found = [np.fromiter(map(xxhash.xxh3_64_intdigest, [*(x.as_py() or b"").lower().split(), END]), np.uint64) for x in texts.cast(pa.binary())]
     word, sizes = np.concatenate(found).view(np.int64), np.array([len(x) for x in found])
     context = np.roll(word, 1)
     context[np.cumsum(sizes) - sizes] = word[-1]
@@ -69,8 +67,8 @@ class Sampling:
     """How the model is sampled: independent chains, sweeps of each, and those that settle it."""
 
     chains: int = 4
-    sweeps: int = 12
-    settling: int = 6
+    sweeps: int = 4
+    settling: int = 2
     strength: float = 1.0
 
 
@@ -101,16 +99,30 @@ def seat(n: np.ndarray, elsewhere: np.ndarray, p: np.ndarray, strength: float, d
 
 
 def count_pairs(texts: DataFrame) -> DataFrame:
-    """(context, word, n): how often each word follows each other one."""
+    """(context, word, n): how often each word follows each other one, and with the context `ALONE` how often it occurs.
+
+    The first column has the texts. If there is a second one, only texts for which it is true
+    are learned from, and pairs that occur once are left out unless one of the others has them.
+    """
+    every = len(texts.columns) == 1
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                context, word, _ = pairs_of(batch.column(0)[at:at + 1000])
-                _, first, n = np.unique(keys(context, word), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(context[first]), pa.array(word[first]), pa.array(n.astype(np.int64))],
-                                                 ["context", "word", "n"])
-
-    return texts.mapInArrow(count, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+            for at in range(0, len(batch), 5000):
+                part = batch.slice(at, 5000)
+                context, word, sizes = pairs_of(part.column(0))
+                learned = np.ones(len(word), bool) if every else np.repeat(part.column(1).to_numpy(zero_copy_only=False), sizes)
+                _, first, of = np.unique(keys(context, word), return_index=True, return_inverse=True)
+                n = np.bincount(of, learned, len(first)).astype(np.int64)
+                asked = np.bincount(of, ~learned | every, len(first)) > 0
+                words, n_words = np.unique(word[learned], return_counts=True)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate([context[first], np.full(len(words), ALONE)])), pa.array(np.concatenate([word[first], words])),
+                    pa.array(np.concatenate([n, n_words])), pa.array(np.concatenate([asked, np.ones(len(words), bool)]))], ["context", "word", "n", "asked"])
+
+    counts = texts.mapInArrow(count, "context long, word long, n long, asked boolean").groupBy("context", "word").agg(
+        F.sum("n").alias("n"), F.max("asked").alias("asked"))
+    return counts.where("n > 1 OR n = 1 AND asked").drop("asked")
 
 
 def _with_tables(words: DataFrame, seated: DataFrame, names: list[str]) -> DataFrame:
@@ -161,18 +173,23 @@ def sample(pairs: DataFrame, words: DataFrame, d: float, how: Sampling) -> tuple
     return last.df.select("context", "word", "n", (F.col("total") / kept).alias("tables")), sum(discounts) / len(discounts)
 
 
-def probabilities(texts: DataFrame, how: Sampling) -> tuple[DataFrame, DataFrame, float]:
-    """(word, n, parent, back), (context, word, n, own), and the parent's probability of a new word.
+def probabilities(texts: DataFrame, how: Sampling) -> tuple[DataFrame, DataFrame, float, float]:
+    """(word, n, parent, back), (context, word, n, own), the parent's probability of a new word, and the discount.
 
     After a context, a word has the probability own + back * parent: `own` is that of its pair,
-    or 0 for a pair that isn't there, and `back` is the context's, or 1 for a new one.
+    or 0 for a pair that isn't there, and `back` is the context's, or 1 for a new one. The pairs
+    are those that `count_pairs` returns for `texts`.
     """
-    pairs = staged(count_pairs(texts), "pairs")
-    single = F.count_if(F.col("n") == 1)
-    words = staged(pairs.groupBy("word").agg(F.sum("n").alias("n"), single.alias("single_sent")).join(
-        pairs.groupBy(F.col("context").alias("word")).agg(single.alias("single_here")), "word"), "words")
-    counts = pairs.agg(single.alias("one"), F.count_if(F.col("n") == 2).alias("two")).first()
-    d = discount(counts.one, counts.two)
+    counts = staged(count_pairs(texts), "pairs")
+    alone, pairs = counts.where(F.col("context") == ALONE).select("word", "n"), counts.where(F.col("context") != ALONE)
+    repeated = pairs.where("n > 1")
+    # Each token is a word once and a context once; what repeated pairs don't explain are pairs that occur once.
+    once = lambda name: F.col("n") - F.coalesce(name, F.lit(0))
+    words = staged(alone.join(repeated.groupBy("word").agg(F.sum("n").alias("_sent")), "word", "left").join(
+        repeated.groupBy(F.col("context").alias("word")).agg(F.sum("n").alias("_here")), "word", "left").select(
+        "word", "n", once("_sent").alias("single_sent"), once("_here").alias("single_here")), "words")
+    one = words.agg(F.coalesce(F.sum("single_sent"), F.lit(0))).first()[0]
+    d = discount(one, repeated.where("n = 2").count())
     seated, d0 = sample(pairs, words, d, how)
     totals = staged(_with_tables(words, seated, ["tables"]), "tables")
     everywhere, types = totals.agg(F.coalesce(F.sum("sent_tables"), F.lit(0.0)), F.count(F.lit(1))).first()
@@ -182,21 +199,42 @@ def probabilities(texts: DataFrame, how: Sampling) -> tuple[DataFrame, DataFrame
     follows = seated.unionByName(pairs.where("n = 1").withColumn("tables", F.lit(1.0))).join(
         totals.select(F.col("word").alias("context"), customers.alias("_customers")), "context")
     return (found, follows.select("context", "word", "n", ((F.col("n") - d * F.col("tables")) / F.col("_customers")).alias("own")),
-            (how.strength + d0 * types) / (how.strength + everywhere))
+            (how.strength + d0 * types) / (how.strength + everywhere), d)
 
 
-def word_model(texts: DataFrame, how: Sampling) -> tuple[DataFrame, float]:
-    """A table (context, word, n, value) whose values add up to log10 probabilities, and the value of a new word.
+def word_model(texts: DataFrame, how: Sampling) -> tuple[DataFrame, float, float]:
+    """A table (context, word, n, value, parent) whose values add up to log10 probabilities, the value of a new word, and the discount.
 
     Each token counts with its word's row, whose context is `ALONE`, and with its pair's row if
     there is one. As each token of a text is a context once and a word once, a word's row
-    holds both its part as a context and its part as a word.
+    holds both its part as a context and its part as a word. `parent` is that of words only.
     """
-    words, pairs, new = probabilities(texts, how)
-    alone = words.select(F.lit(ALONE).cast("long").alias("context"), "word", "n", F.log10(F.col("parent") * F.col("back")).alias("value"))
+    words, pairs, new, d = probabilities(texts, how)
+    alone = words.select(F.lit(ALONE).cast("long").alias("context"), "word", "n", F.log10(F.col("parent") * F.col("back")).alias("value"), "parent")
     follows = pairs.join(words.select("word", "parent"), "word").join(words.select(F.col("word").alias("context"), "back"), "context")
     return staged(alone.unionByName(follows.select(
-        "context", "word", "n", F.log10(1 + F.col("own") / (F.col("back") * F.col("parent"))).alias("value"))), "model"), float(np.log10(new))
+        "context", "word", "n", F.log10(1 + F.col("own") / (F.col("back") * F.col("parent"))).alias("value"),
+        F.lit(None).cast("double").alias("parent"))), "model"), float(np.log10(new)), d
+
+
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside it, Spark deletes the shuffle files of each finished write at once, as no later step reads them."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _mark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Marks of pairs (context, word), for `united`."""
+    for batch in batches:
+        at = keys(batch.column(0).to_numpy(), batch.column(1).to_numpy()) >> np.uint64(64 - MARKS)
+        yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int32)),
+                                          pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], ["place", "bits"])
 
 
 def score_documents(docs: DataFrame, train: str, how: Sampling = Sampling(), doc_id: str = "doc_id",
@@ -213,56 +251,87 @@ def score_documents(docs: DataFrame, train: str, how: Sampling = Sampling(), doc
     tells documents with equal or null ids apart; rows equal in both each get the same
     result. Without any training text all tokens are new.
     """
-    source = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    model, new = word_model(docs.where(train).select(text), how)
+    source = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"),
+                         F.coalesce(F.expr(train), F.lit(False)).alias(_LEARNED))
+    with dropping_shuffles(docs.sparkSession):
+        return _scores(source, *word_model(source.select("text", _LEARNED), how), how.strength)
+
+
+def _scores(source: DataFrame, model: DataFrame, new: float, d: float, strength: float) -> DataFrame:
+    """The result of `score_documents` for rows (doc_id, text_hash, text, whether it was learned from)."""
+    send = source.sparkSession.sparkContext.broadcast
     n_all, distinct = model.where(F.col("context") == ALONE).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     base = n_all + 0.1 * (distinct + 1)
 
     # Of frequent rows that fall on one place, the most frequent stays; the others are joined like rare ones.
     common = common_words(model).toArrow().sort_by("n")
     key = keys(common["context"].to_numpy(), common["word"].to_numpy())
-    places = np.zeros(2**PLACES, [("key", np.uint64), ("n", np.int64), ("value", np.float64)])
+    places = np.zeros(2**PLACES, [("key", np.uint64), ("n", np.int64), ("value", np.float64), ("parent", np.float64)])
     at = key >> np.uint64(64 - PLACES)
-    for name, column in (("key", key), ("n", common["n"].to_numpy()), ("value", common["value"].to_numpy())):
+    for name, column in (("key", key), *((x, common[x].to_numpy()) for x in ("n", "value", "parent"))):
         places[name][at] = column
-    sent = docs.sparkSession.sparkContext.broadcast(places)
+    sent = send(places)
+    marks = send(united(model.where(F.col("context") != ALONE).select("context", "word").mapInArrow(_mark_rows, "place int, bits long")))
 
     def known_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each document a row with what its frequent rows add up to, and one for each other token and pair."""
         places = sent.value
+
+        def look_up(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            row = places[key >> np.uint64(64 - PLACES)]
+            return row, (row["key"] == key) & (row["n"] > 0)
+
         for whole in batches:
             for start in range(0, len(whole), 1000):
                 batch = whole.slice(start, 1000)
                 context, word, sizes = pairs_of(batch.column(2))
                 size, of = len(batch), np.repeat(np.arange(len(batch)), sizes)
+                learned = batch.column(3).to_numpy(zero_copy_only=False)[of]
                 alone = np.full(len(word), ALONE, np.int64)
-                key = keys(np.concatenate([alone, context]), np.concatenate([word, word]))
-                row = places[key >> np.uint64(64 - PLACES)]
-                found = (row["key"] == key) & (row["n"] > 0)
-                known, both = found[:len(word)], np.concatenate([of, of])
-                plain = np.log10((row["n"][:len(word)][known] + 0.1) / base)
-                rest = both[~found]
-                zeros = np.zeros(len(rest), np.int64)
+                row, known = look_up(keys(alone, word))
+                pair_key = keys(context, word)
+                pair, paired = look_up(pair_key)
+                # A pair that isn't in the model occurs once if its text was learned from, and else never.
+                ends = np.cumsum(sizes)
+                before = np.arange(len(word)) - 1
+                before[ends - sizes] = ends - 1
+                both = known & known[before]
+                once = np.zeros(len(word))
+                at = np.flatnonzero(both & learned & ~paired)
+                u, w = row[before[at]], row[at]
+                once[at] = np.log10(1 + (1 - d) / ((strength + u["n"]) * 10**u["value"] / u["parent"] * w["parent"]))
+                hard = learned & ~both & ~paired
+                asked = ~paired & (hard | marked(marks.value, pair_key >> np.uint64(64 - MARKS)))
+                full = np.where(known, row["value"], 0) + np.where(paired, pair["value"], np.where(asked, 0, once))
+                plain = np.where(known, np.log10((row["n"] + 0.1) / base), 0)
+                rest, zeros = np.concatenate([of[~known], of[asked]]), np.zeros(np.sum(~known) + np.sum(asked), np.int64)
                 take = pa.array(np.concatenate([np.arange(size), rest]))
                 # A document's own row has a key that no pair has, so that these rows spread over all tasks.
                 own = batch.column(1).to_numpy() | 1
-                columns = [np.concatenate([own, np.concatenate([alone, context])[~found]]),
-                           np.concatenate([np.arange(size), np.concatenate([word, word])[~found]]),
+                columns = [np.concatenate([own, alone[~known], context[asked]]), np.concatenate([np.arange(size), word[~known], word[asked]]),
                            np.concatenate([sizes, zeros]), np.concatenate([np.bincount(of[known], minlength=size), zeros]),
-                           np.concatenate([np.ones(size, np.int64), zeros]),
-                           np.concatenate([np.bincount(of[known], plain, size), zeros]).astype(np.float64),
-                           np.concatenate([np.bincount(both[found], row["value"][found], size), zeros]).astype(np.float64)]
+                           np.concatenate([np.ones(size, np.int64), zeros]), np.concatenate([np.bincount(of, plain, size), zeros]),
+                           np.concatenate([np.bincount(of, full, size), np.full(np.sum(~known), new), once[asked]]),
+                           np.concatenate([np.zeros(size + np.sum(~known), bool), hard[asked]])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(take), batch.column(1).take(take), *map(pa.array, columns)],
-                                                 ["doc_id", "text_hash", "context", "word", "_tokens", "_known", "_rows", "_plain", "_full"])
+                                                 ["doc_id", "text_hash", "context", "word", "_tokens", "_known", "_rows", "_plain", "_full", "_hard"])
 
     schema = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, text_hash long, context long, word long, " \
-             "_tokens long, _known long, _rows long, _plain double, _full double"
-    found = source.mapInArrow(known_part, schema).join(model, ["context", "word"], "left")
+             "_tokens long, _known long, _rows long, _plain double, _full double, _hard boolean"
+    found = staged(source.mapInArrow(known_part, schema), "tokens")
     single, c = F.col("context") == ALONE, F.coalesce("n", F.lit(0))
-    totals = found.groupBy("doc_id", "text_hash").agg(
-        F.sum("_rows").alias("_r"), F.sum("_tokens").alias("_n"), F.sum(F.col("_known") + F.when(single & (c > 0), 1).otherwise(0)).alias("_k"),
-        F.sum(F.col("_plain") + F.when(single, F.log10((c + 0.1) / base)).otherwise(0)).alias("_b"),
-        F.sum(F.col("_full") + F.coalesce("value", F.when(single, new).otherwise(0.0))).alias("_s"))
+    sums = ("doc_id", "text_hash", "_rows", "_tokens")
+    easy = found.where("NOT _hard").join(model.drop("parent"), ["context", "word"], "left").select(
+        *sums, (F.col("_known") + F.when(single & (c > 0), 1).otherwise(0)).alias("_known"),
+        (F.col("_plain") + F.when(single, F.log10((c + 0.1) / base)).otherwise(0)).alias("_plain"), F.coalesce("value", "_full").alias("_full"))
+    # Pairs of a learned text with a rare word: those that the model lacks follow from the rows of their words.
+    alone = model.where(single)
+    hard = found.where("_hard").join(model.where(~single).select("context", "word", "value"), ["context", "word"], "left")
+    hard = hard.join(alone.select("word", F.col("parent").alias("_parent")), "word").join(
+        alone.select(F.col("word").alias("context"), ((strength + F.col("n")) * F.pow(F.lit(10.0), "value") / F.col("parent")).alias("_open")), "context")
+    hard = hard.select(*sums, "_known", "_plain", F.coalesce("value", F.log10(1 + (1 - d) / (F.col("_open") * F.col("_parent")))).alias("_full"))
+    totals = easy.unionByName(hard).groupBy("doc_id", "text_hash").agg(
+        F.sum("_rows").alias("_r"), F.sum("_tokens").alias("_n"), F.sum("_known").alias("_k"), F.sum("_plain").alias("_b"), F.sum("_full").alias("_s"))
     return totals.select("doc_id", "text_hash", F.expr("_n div _r").alias("n_tokens"), F.expr("_k div _r").alias("n_known"),
                          F.lit(n_all).cast("long").alias("train_tokens"), (F.col("_b") / F.col("_r")).alias("base_score"),
                          (F.col("_s") / F.col("_r")).alias("score"), F.explode(F.sequence(F.lit(1), "_r")).alias("_row")).drop("_row")

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from folio.llm import language_model, quality_model, word_values
 from tests.llm.rows import ODD, documents, words
@@ -75,7 +76,7 @@ def test_predictions_sum_to_one(spark):
     rng = random.Random(2)
     vocabulary = words(rng, 80)
     texts = [" ".join(rng.choices(vocabulary, range(1, 81), k=40)) for _ in range(60)]
-    found, pairs, new = language_model.probabilities(documents(spark, texts).select("text"), SMALL)
+    found, pairs, new, _ = language_model.probabilities(documents(spark, texts).select("text"), SMALL)
     found, own = found.collect(), Counter()
     for r in pairs.collect():
         assert 0 < r.own < 1
@@ -124,3 +125,34 @@ def test_scores(spark, monkeypatch):
 def test_no_training_text(spark):
     rows = language_model.score_documents(documents(spark, ["a b", None]), "false", SMALL).collect()
     assert len(rows) == 2 and all(r.train_tokens == 0 and r.n_known == 0 and math.isfinite(r.score) for r in rows)
+
+
+@pytest.mark.parametrize("common", [70, 100_000])
+def test_scores_equal_a_plain_sum_over_tokens(spark, monkeypatch, common):
+    """Every pair counts, also one that occurs once and holds rare words."""
+    rng = random.Random(6)
+    vocabulary = words(rng, 300)
+    texts = [" ".join(rng.choices(vocabulary, range(1, 301), k=rng.randint(0, 50))) for _ in range(200)]
+    used = []
+    probabilities = language_model.probabilities
+    monkeypatch.setattr(language_model, "probabilities", lambda *x: used.append(probabilities(*x)) or used[-1])
+    monkeypatch.setattr(language_model, "common_words", lambda t: word_values.common_words(t, common))
+    rows = language_model.score_documents(documents(spark, texts), "doc_id % 4 != 0", SMALL).collect()
+
+    found, pairs, new, d = used[0]
+    name = {xxhash.xxh3_64_intdigest(w) - (1 << 64) * (xxhash.xxh3_64_intdigest(w) >> 63): w for w in [*vocabulary, " "]}
+    word = {name[r.word]: r for r in found.collect()}
+    own = {(name[r.context], name[r.word]): r.own for r in pairs.where("n > 1").collect()}
+    cut = lambda t: [*t.split(), " "]
+    seen = Counter(pair for i, t in enumerate(texts) if i % 4 for pair in zip([" ", *cut(t)], cut(t)))
+    for pair, n in seen.items():
+        if n == 1:
+            own[pair] = (1 - d) / (SMALL.strength + word[pair[0]].n)
+    assert set(own) == set(seen) and min(seen.values()) == 1
+    for r in rows:
+        t, total = cut(texts[r.doc_id]), 0.0
+        for u, w in zip([" ", *t], t):
+            back = word[u].back if u in word else 1
+            total += math.log10(own.get((u, w), 0) + back * word[w].parent) if w in word else math.log10(new * back)
+        assert r.score == pytest.approx(total, abs=1e-6)
+    assert len(rows) == len(texts)
