@@ -125,16 +125,21 @@ def count_pairs(texts: DataFrame) -> DataFrame:
     return counts.where("n > 1 OR n = 1 AND asked").drop("asked")
 
 
+def hashed(table: DataFrame) -> DataFrame:
+    """`table`, which is the smaller side of a join, to be hashed in each task instead of sorting both sides."""
+    return table.hint("shuffle_hash")
+
+
 def _with_tables(words: DataFrame, seated: DataFrame, names: list[str]) -> DataFrame:
     """`words` with its tables in all restaurants (sent_...) and those in its own (here_...), for each column in `names`."""
     sent = seated.groupBy("word").agg(*(F.sum(x).alias(f"_sent_{x}") for x in names))
     here = seated.groupBy(F.col("context").alias("word")).agg(*(F.sum(x).alias(f"_here_{x}") for x in names))
-    return words.join(sent, "word", "left").join(here, "word", "left").select(
+    return words.join(hashed(sent), "word", "left").join(hashed(here), "word", "left").select(
         "word", "n", *((F.coalesce(f"_{kind}_{x}", F.lit(0)) + F.col(f"single_{kind}")).alias(f"{kind}_{x}")
                        for kind in ("sent", "here") for x in names))
 
 
-def sample(pairs: DataFrame, words: DataFrame, d: float, how: Sampling) -> tuple[DataFrame, float]:
+def sample(pairs: DataFrame, words: DataFrame, d: float, how: Sampling) -> tuple[Stage, float]:
     """Pairs that occur more than once with their mean number of `tables`, and the parent's mean discount.
 
     A pair that occurs once has one table, whatever the others do.
@@ -165,41 +170,44 @@ def sample(pairs: DataFrame, words: DataFrame, d: float, how: Sampling) -> tuple
 
         sent = totals.df.select("word", *(f"sent_{x}" for x in names))
         here = totals.df.select(F.col("word").alias("context"), *(f"here_{x}" for x in names))
-        seats = Stage(last.df.join(sent, "word").join(here, "context").mapInArrow(reseat, last.df.schema), "seats")
+        seats = Stage(last.df.join(hashed(sent), "word").join(hashed(here), "context").mapInArrow(reseat, last.df.schema), "seats")
         last.remove()
         totals.remove()
         last = seats
     kept = how.chains * (how.sweeps - how.settling)
-    return last.df.select("context", "word", "n", (F.col("total") / kept).alias("tables")), sum(discounts) / len(discounts)
+    seated = Stage(last.df.select("context", "word", "n", (F.col("total") / kept).alias("tables")), "seated")
+    last.remove()
+    return seated, sum(discounts) / len(discounts)
 
 
-def probabilities(texts: DataFrame, how: Sampling) -> tuple[DataFrame, DataFrame, float, float]:
-    """(word, n, parent, back), (context, word, n, own), the parent's probability of a new word, and the discount.
+def probabilities(texts: DataFrame, how: Sampling) -> tuple[DataFrame, DataFrame, float, float, list[Stage]]:
+    """(word, n, parent, back), (context, word, n, own), the parent's probability of a new word, the discount, and what to remove.
 
     After a context, a word has the probability own + back * parent: `own` is that of its pair,
     or 0 for a pair that isn't there, and `back` is the context's, or 1 for a new one. The pairs
-    are those that `count_pairs` returns for `texts`.
+    are those that `count_pairs` returns for `texts`. The stages at the end hold both tables.
     """
-    counts = staged(count_pairs(texts), "pairs")
-    alone, pairs = counts.where(F.col("context") == ALONE).select("word", "n"), counts.where(F.col("context") != ALONE)
+    counts = Stage(count_pairs(texts), "pairs")
+    alone, pairs = counts.df.where(F.col("context") == ALONE).select("word", "n"), counts.df.where(F.col("context") != ALONE)
     repeated = pairs.where("n > 1")
     # Each token is a word once and a context once; what repeated pairs don't explain are pairs that occur once.
     once = lambda name: F.col("n") - F.coalesce(name, F.lit(0))
-    words = staged(alone.join(repeated.groupBy("word").agg(F.sum("n").alias("_sent")), "word", "left").join(
+    words = Stage(alone.join(repeated.groupBy("word").agg(F.sum("n").alias("_sent")), "word", "left").join(
         repeated.groupBy(F.col("context").alias("word")).agg(F.sum("n").alias("_here")), "word", "left").select(
         "word", "n", once("_sent").alias("single_sent"), once("_here").alias("single_here")), "words")
-    one = words.agg(F.coalesce(F.sum("single_sent"), F.lit(0))).first()[0]
+    one = words.df.agg(F.coalesce(F.sum("single_sent"), F.lit(0))).first()[0]
     d = discount(one, repeated.where("n = 2").count())
-    seated, d0 = sample(pairs, words, d, how)
-    totals = staged(_with_tables(words, seated, ["tables"]), "tables")
-    everywhere, types = totals.agg(F.coalesce(F.sum("sent_tables"), F.lit(0.0)), F.count(F.lit(1))).first()
+    seated, d0 = sample(pairs, words.df, d, how)
+    totals = Stage(_with_tables(words.df, seated.df, ["tables"]), "tables")
+    words.remove()
+    everywhere, types = totals.df.agg(F.coalesce(F.sum("sent_tables"), F.lit(0.0)), F.count(F.lit(1))).first()
     customers = how.strength + F.col("n")
-    found = totals.select("word", "n", ((F.col("sent_tables") - d0) / (how.strength + everywhere)).alias("parent"),
+    found = totals.df.select("word", "n", ((F.col("sent_tables") - d0) / (how.strength + everywhere)).alias("parent"),
                           ((how.strength + d * F.col("here_tables")) / customers).alias("back"))
-    follows = seated.unionByName(pairs.where("n = 1").withColumn("tables", F.lit(1.0))).join(
-        totals.select(F.col("word").alias("context"), customers.alias("_customers")), "context")
+    follows = seated.df.unionByName(pairs.where("n = 1").withColumn("tables", F.lit(1.0))).join(
+        hashed(totals.df.select(F.col("word").alias("context"), customers.alias("_customers"))), "context")
     return (found, follows.select("context", "word", "n", ((F.col("n") - d * F.col("tables")) / F.col("_customers")).alias("own")),
-            (how.strength + d0 * types) / (how.strength + everywhere), d)
+            (how.strength + d0 * types) / (how.strength + everywhere), d, [counts, seated, totals])
 
 
 def word_model(texts: DataFrame, how: Sampling) -> tuple[DataFrame, float, float]:
@@ -209,12 +217,15 @@ def word_model(texts: DataFrame, how: Sampling) -> tuple[DataFrame, float, float
     there is one. As each token of a text is a context once and a word once, a word's row
     holds both its part as a context and its part as a word. `parent` is that of words only.
     """
-    words, pairs, new, d = probabilities(texts, how)
+    words, pairs, new, d, used = probabilities(texts, how)
     alone = words.select(F.lit(ALONE).cast("long").alias("context"), "word", "n", F.log10(F.col("parent") * F.col("back")).alias("value"), "parent")
-    follows = pairs.join(words.select("word", "parent"), "word").join(words.select(F.col("word").alias("context"), "back"), "context")
-    return staged(alone.unionByName(follows.select(
+    follows = pairs.join(hashed(words.select(F.col("word").alias("context"), "back")), "context").join(hashed(words.select("word", "parent")), "word")
+    model = staged(alone.unionByName(follows.select(
         "context", "word", "n", F.log10(1 + F.col("own") / (F.col("back") * F.col("parent"))).alias("value"),
-        F.lit(None).cast("double").alias("parent"))), "model"), float(np.log10(new)), d
+        F.lit(None).cast("double").alias("parent"))), "model")
+    for stage in used:
+        stage.remove()
+    return model, float(np.log10(new)), d
 
 
 @contextmanager
@@ -321,12 +332,12 @@ def _scores(source: DataFrame, model: DataFrame, new: float, d: float, strength:
     found = staged(source.mapInArrow(known_part, schema), "tokens")
     single, c = F.col("context") == ALONE, F.coalesce("n", F.lit(0))
     sums = ("doc_id", "text_hash", "_rows", "_tokens")
-    easy = found.where("NOT _hard").join(model.drop("parent"), ["context", "word"], "left").select(
+    easy = found.where("NOT _hard").join(hashed(model.drop("parent")), ["context", "word"], "left").select(
         *sums, (F.col("_known") + F.when(single & (c > 0), 1).otherwise(0)).alias("_known"),
         (F.col("_plain") + F.when(single, F.log10((c + 0.1) / base)).otherwise(0)).alias("_plain"), F.coalesce("value", "_full").alias("_full"))
     # Pairs of a learned text with a rare word: those that the model lacks follow from the rows of their words.
     alone = model.where(single)
-    hard = found.where("_hard").join(model.where(~single).select("context", "word", "value"), ["context", "word"], "left")
+    hard = found.where("_hard").join(hashed(model.where(~single).select("context", "word", "value")), ["context", "word"], "left")
     hard = hard.join(alone.select("word", F.col("parent").alias("_parent")), "word").join(
         alone.select(F.col("word").alias("context"), ((strength + F.col("n")) * F.pow(F.lit(10.0), "value") / F.col("parent")).alias("_open")), "context")
     hard = hard.select(*sums, "_known", "_plain", F.coalesce("value", F.log10(1 + (1 - d) / (F.col("_open") * F.col("_parent")))).alias("_full"))

@@ -76,7 +76,7 @@ def test_predictions_sum_to_one(spark):
     rng = random.Random(2)
     vocabulary = words(rng, 80)
     texts = [" ".join(rng.choices(vocabulary, range(1, 81), k=40)) for _ in range(60)]
-    found, pairs, new, _ = language_model.probabilities(documents(spark, texts).select("text"), SMALL)
+    found, pairs, new, *_ = language_model.probabilities(documents(spark, texts).select("text"), SMALL)
     found, own = found.collect(), Counter()
     for r in pairs.collect():
         assert 0 < r.own < 1
@@ -135,14 +135,20 @@ def test_scores_equal_a_plain_sum_over_tokens(spark, monkeypatch, common):
     texts = [" ".join(rng.choices(vocabulary, range(1, 301), k=rng.randint(0, 50))) for _ in range(200)]
     used = []
     probabilities = language_model.probabilities
-    monkeypatch.setattr(language_model, "probabilities", lambda *x: used.append(probabilities(*x)) or used[-1])
+
+    def kept(*x):  # the tables behind these rows are removed once the model is written
+        result = probabilities(*x)
+        used.extend([result[0].collect(), result[1].where("n > 1").collect(), *result[2:4]])
+        return result
+
+    monkeypatch.setattr(language_model, "probabilities", kept)
     monkeypatch.setattr(language_model, "common_words", lambda t: word_values.common_words(t, common))
     rows = language_model.score_documents(documents(spark, texts), "doc_id % 4 != 0", SMALL).collect()
 
-    found, pairs, new, d = used[0]
+    found, pairs, new, d = used
     name = {xxhash.xxh3_64_intdigest(w) - (1 << 64) * (xxhash.xxh3_64_intdigest(w) >> 63): w for w in [*vocabulary, " "]}
-    word = {name[r.word]: r for r in found.collect()}
-    own = {(name[r.context], name[r.word]): r.own for r in pairs.where("n > 1").collect()}
+    word = {name[r.word]: r for r in found}
+    own = {(name[r.context], name[r.word]): r.own for r in pairs}
     cut = lambda t: [*t.split(), " "]
     seen = Counter(pair for i, t in enumerate(texts) if i % 4 for pair in zip([" ", *cut(t)], cut(t)))
     for pair, n in seen.items():
