@@ -70,7 +70,7 @@ def warehouse_sync(spark: SparkSession, wh: Warehouse, source: dict[str, DataFra
     edited row counts in both. A run right after another one returns none. An interrupted run
     loses nothing and is completed by running again.
     """
-    wh.create_categories()
+    wh.create("book_category", schemas.BOOK_CATEGORY)
     changes = []
     for table in (*LOADED, "book_category"):
         columns = [f.name for f in schemas.SYNCED_TABLES[table].fields]

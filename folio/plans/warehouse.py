@@ -82,9 +82,10 @@ class Warehouse:
         for t, schema in {**schemas.LOOKUP_TABLES, **schemas.SUMMARY_TABLES}.items():
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(t)} ({schemas.ddl(schema)}) USING parquet")
 
-    def create_categories(self) -> None:
-        """Create the table of book categories, which only a warehouse kept level with its source has."""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name('book_category')} ({schemas.ddl(schemas.BOOK_CATEGORY)}) USING parquet")
+    def create(self, table: str, schema: T.StructType, day_column: str | None = None) -> None:
+        """Create a further table if it isn't there yet; with `day_column`, partitioned by that date."""
+        day = f", `{day_column}` date) USING parquet PARTITIONED BY (`{day_column}`)" if day_column else ") USING parquet"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schemas.ddl(schema)}{day}")
 
     def truncate(self, table: str) -> None:
         """Remove every row of `table`, keeping its definition.

@@ -90,6 +90,23 @@ SOURCE_TABLES = {
     "app_user": APP_USER,
 }
 
+_GROUP = [T.StructField(c, T.StringType()) for c in ("summary_name", "name", "title", "measure")]
+
+# How the summaries grew: the day on which a member joined a group, and how each value changed on a day.
+HISTORY_TABLES = {
+    "summary_members": T.StructType([*_GROUP, T.StructField("member", T.StringType())]),
+    "summary_history": T.StructType([*_GROUP, T.StructField("value_before", T.LongType()), T.StructField("value_after", T.LongType())]),
+}
+
+USER_HISTORY = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("valid_to", T.TimestampNTZType()),
+    T.StructField("usergender", T.LongType()),
+    T.StructField("age", T.LongType()),
+    T.StructField("page_reads", T.LongType()),
+])
+
 # Tables that are kept equal to the source; categories have no time column.
 SYNCED_TABLES = {**SOURCE_TABLES, "book_category": BOOK_CATEGORY}
 
