@@ -42,7 +42,7 @@ def language_supply_demand(book: DataFrame, languages: DataFrame, log: DataFrame
 
 def gender_ratio_by_country(log: DataFrame, app_user: DataFrame, countries: DataFrame) -> DataFrame:
     """Distinct female and male registered readers per country, and male per female."""
-    reads = _reads(log, "user_id", "country").where(F.col("user_id").isNotNull())
+    reads = _reads(log, "user_id", "country").where(F.col("user_id").isNotNull()).distinct()
     rows = D.with_user(D.with_country(reads, countries), app_user, ["usergender"])
     triples = rows.select("country_name", "user_id", "usergender").distinct()
     agg = triples.groupBy("country_name").agg(

@@ -66,12 +66,11 @@ def reader_retention(log: DataFrame, days: int = 7) -> DataFrame:
 
 def search_to_read_conversion(log: DataFrame) -> DataFrame:
     """Per day, search sessions and the share in which a page read follows the first search."""
-    s = log.where(W.is_search() & F.col("session_id").isNotNull())
-    first_search = s.groupBy("session_id").agg(F.min("created_at").alias("first_search"))
-    r = log.where(W.is_page_read() & F.col("session_id").isNotNull())
-    last_read = r.groupBy("session_id").agg(F.max("created_at").alias("last_read"))
-    sessions = first_search.join(last_read, "session_id", "left")
-    converted = F.col("last_read").isNotNull() & (F.col("last_read") > F.col("first_search"))
+    search, read = W.is_search(), W.is_page_read()
+    sessions = log.where((search | read) & F.col("session_id").isNotNull()).groupBy("session_id").agg(
+        F.min(F.when(search, F.col("created_at"))).alias("first_search"), F.max(F.when(read, F.col("created_at"))).alias("last_read"),
+        F.max(search).alias("_searched")).where("_searched")
+    converted = F.coalesce(F.col("last_read") > F.col("first_search"), F.lit(False))
     agg = (sessions.select(F.to_date("first_search").alias("day"), converted.alias("_conv"))
                    .groupBy("day").agg(F.count(F.lit(1)).alias("search_sessions"),
                                        F.count(F.when(F.col("_conv"), True)).alias("converted_sessions")))
