@@ -1,10 +1,11 @@
-"""Running a Python function over the texts of a column, in Arrow batches."""
+"""Running a Python function over the texts of a column, in Arrow batches, beside whatever other columns there are."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -26,3 +27,9 @@ def per_text(function: Callable, fields: str):
         return pa.StructArray.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, kind)], fields=list(kind))
 
     return F.arrow_udf(batch, returnType=schema, functionType=F.ArrowUDFType.SCALAR).asNondeterministic()
+
+
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """A name like each of `names` that no column of `df` has, for columns that only a step in between needs."""
+    longest = max(map(len, df.columns), default=0)
+    return [f"_{name}".ljust(longest + 1, "_") for name in names]
