@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept and returns those it keeps, with the
 same columns; the last returns the pieces of the sequences. Stages read their input from
 Parquet, so a failed run can go on from the last finished stage.
+
+Documents with a null or empty text fail the quality rules; given to a later stage alone, they
+pass it, but have no words left after the third. Documents without an id take part like others.
+An empty table gives an empty result, and further columns stay up to the last stage.
 """
 
 from __future__ import annotations

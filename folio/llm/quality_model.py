@@ -19,7 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.texts import per_text
+from folio.llm.texts import per_text, unused_names
 from folio.staging import staged
 
 #: Statistics of a text; shares are of its characters or words.
@@ -153,4 +153,5 @@ def with_quality_score(docs: DataFrame, labels: DataFrame, most_examples: int =
     found = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("_id", "label", stats("_text").alias("stats"))
     examples = staged(found.groupBy("_id", "label").agg(F.min("stats").alias("stats")), "examples")
     model = fit_rules(examples)
-    return docs.withColumn("_stats", stats(text)).withColumn(into, model.score("_stats")).drop("_stats")
+    [temporary] = unused_names(docs, "stats")
+    return docs.withColumn(temporary, stats(text)).withColumn(into, model.score(temporary)).drop(temporary)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.llm.texts import unused_names
 from folio.staging import staged
 
 #: Bits of a key: 38 from the text, then 24 from the id, which only split a large group of equal texts.
@@ -69,22 +70,25 @@ def shard_by_bytes(docs: DataFrame, n_shards: int = 8, doc_id: str = "doc_id", t
     Shards differ in size by about `tolerance`, or by one document where documents are large
     beside a shard. Equal texts share a shard unless that would upset the balance. Null texts
     count as empty. A shard's documents are numbered in parts of about `part_bytes`, so no
-    task holds a whole shard. Rows equal in id and text are interchangeable in their slots.
+    task holds a whole shard. Rows equal in id and text are interchangeable in their slots. Other
+    columns stay, whatever their names; those named size, shard or slot are replaced.
     """
-    keyed = docs.withColumns({"size": (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long"),
-                              "_key": _key(doc_id, text)})
-    sizes = staged(keyed.select("_key", F.col("size").alias("_size")), "sizes")
+    key, part, rank, before = unused_names(docs, "key", "part", "rank", "before")
+    keyed = docs.withColumn(key, _key(doc_id, text)).withColumn("size", (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long"))
+    sizes = staged(keyed.select(F.col(key).alias("_key"), F.col("size").alias("_size")), "sizes")
     splitters = find_splitters(sizes, n_shards, tolerance)
     total = sizes.agg(F.sum("_size")).first()[0] or 0
     parts = int(total // (n_shards * part_bytes)) + 1
     edges = F.array(*[F.lit(x).cast("long") for x in splitters]) if splitters else F.expr("array(bigint(null))")
-    place = {"shard": F.size(F.filter(edges, lambda x: x <= F.col("_key"))),
-             "_part": F.pmod(F.xxhash64("_key"), F.lit(parts))}
-    counts = sizes.withColumns(place).groupBy("shard", "_part").agg(F.count(F.lit(1)).alias("_n"))
-    ahead = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("shard", "_part", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_before"))
-    order = Window.partitionBy("shard", "_part").orderBy("_key")
-    return (keyed.withColumns(place).withColumn("_rank", F.row_number().over(order) - 1)
-                 .join(before, ["shard", "_part"])
-                 .withColumn("slot", (F.col("_before") + F.col("_rank")).cast("long"))
-                 .drop("_key", "_part", "_rank", "_before"))
+
+    def placed(rows: DataFrame, by: str) -> DataFrame:
+        return rows.withColumns({"shard": F.size(F.filter(edges, lambda x: x <= F.col(by))), part: F.pmod(F.xxhash64(by), F.lit(parts))})
+
+    counts = placed(sizes, "_key").groupBy("shard", part).agg(F.count(F.lit(1)).alias("_n"))
+    ahead = Window.partitionBy("shard").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    sums = counts.select("shard", part, F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias(before))
+    order = Window.partitionBy("shard", part).orderBy(key)
+    return (placed(keyed, key).withColumn(rank, F.row_number().over(order) - 1)
+                 .join(sums, ["shard", part])
+                 .withColumn("slot", (F.col(before) + F.col(rank)).cast("long"))
+                 .drop(key, part, rank, before))

@@ -15,6 +15,7 @@ any one byte but a slash.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folio.llm.texts import unused_names
+
 ONE, LAST = np.uint64(1), np.uint64(63)
 
 
@@ -40,9 +43,26 @@ def site_rule(verdict: str, site: str) -> Rule:
     return Rule(f"*.{site}**", verdict, site, len(site))
 
 
-#: Sites of gambling, adult and link-farm pages, by words in their host names.
-HOST_WORDS = ("casino", "free-bets", "gambling", "porn", "xxx", "spam-farm", "link-farm", "cheap-pills", "viagra")
-GENERAL_RULES = tuple(Rule(f"*{word}*{path}", "block", None, -1) for word in HOST_WORDS for path in ("", "/**"))
+def read_rules(lines: Iterable[str]) -> list[Rule]:
+    """General rules from the lines of a file such as `url_rules.txt`, which explains them. All rank below site rules."""
+    rules = []
+    for line in lines:
+        if not line.strip() or line.startswith("#"):
+            continue
+        verdict, kind, value = line.split()
+        if kind == "host":
+            rules += [Rule(f".{value}{path}", verdict, None, -1) for path in ("", "/**")]
+        elif kind == "glob":
+            rules.append(Rule(value, verdict, None, -2))
+        elif kind == "word":
+            rules += [Rule(f"*{before}{value}{after}", verdict, None, -3) for before in ".-" for after in ("", "/**", ".**", "-**")]
+        else:
+            raise ValueError(f"unknown kind of rule: {line.strip()}")
+    return rules
+
+
+#: 64-bit words that the states of URLs matched at once may take, beside a byte for each rule.
+STATE_WORDS = 2_000_000
 
 
 class Automaton:
@@ -81,6 +101,11 @@ class Automaton:
 
     def first_fits(self, urls: list[bytes]) -> np.ndarray:
         """The number in `rules` of the highest-ranking rule that fits each URL whole, or -1."""
+        size = max(1, STATE_WORDS // (self.width + len(self.rules)))
+        found = [self._first_fits(urls[at:at + size]) for at in range(0, len(urls), size)]
+        return np.concatenate([np.empty(0, np.int64), *found])
+
+    def _first_fits(self, urls: list[bytes]) -> np.ndarray:
         lengths = np.array([len(u) for u in urls], np.int64)
         order = np.argsort(-lengths, kind="stable")
         data = np.frombuffer(b"".join(urls), np.uint8)
@@ -114,7 +139,8 @@ def with_url_verdict(pages: DataFrame, rules: list[Rule], url: str = "url", othe
     """`pages` with a struct column `into`: host, path, rule (its label) and verdict.
 
     URLs that no rule fits get the verdict `otherwise` and no rule; so do null URLs and those
-    without a scheme unless a rule fits an empty host. Every row is judged on its own.
+    without a scheme unless a rule fits an empty host. Every row is judged on its own. Other
+    columns stay, whatever their names; one named `into` is replaced.
     """
     built: list[Automaton] = []
     kind = pa.struct([("rule", pa.string()), ("verdict", pa.string())])
@@ -130,6 +156,7 @@ def with_url_verdict(pages: DataFrame, rules: list[Rule], url: str = "url", othe
     host, path = host_and_path(F.col(url))
     found = pages.withColumn(into, F.struct(host.alias("host"), path.alias("path")))
     verdict = judged.asNondeterministic()(F.concat(F.lit("."), F.col(into)["host"], F.col(into)["path"]))
-    return (found.withColumn("_judged", verdict)
-                 .withColumn(into, F.struct(f"{into}.host", f"{into}.path", "_judged.rule", "_judged.verdict"))
-                 .drop("_judged"))
+    [temporary] = unused_names(found, "judged")
+    return (found.withColumn(temporary, verdict)
+                 .withColumn(into, F.struct(f"{into}.host", f"{into}.path", f"{temporary}.rule", f"{temporary}.verdict"))
+                 .drop(temporary))

@@ -48,3 +48,10 @@ def test_few_and_odd_documents(spark):
     check(sharding.shard_by_bytes(documents(spark, ["a"] * 5, [1, 1, None, None, 2]), 3).collect(), 5, 3)
     assert sharding.shard_by_bytes(documents(spark, []).limit(0)).collect() == []
     assert {r.shard for r in sharding.shard_by_bytes(documents(spark, ["a", "b"]), 1).collect()} == {0}
+
+
+def test_other_columns_stay(spark):
+    docs = documents(spark, ["a", "b", None]).selectExpr("doc_id", "text", "n AS _key", "n AS _part", "n AS rank", "n AS _before")
+    found = sharding.shard_by_bytes(docs, 2)
+    assert set(found.columns) == {*docs.columns, "size", "shard", "slot"}
+    assert all(r._key == r._part == r._before == 7 for r in found.collect())
