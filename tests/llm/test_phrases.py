@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from folio.llm import phrases
@@ -56,6 +58,19 @@ def test_equals_brute_force(spark, monkeypatch, longest, min_count, absorbed, be
     assert sorted(map(tuple, found)) == sorted(brute_force(rows, longest, min_count, absorbed, best))
 
 
+def test_a_task_holds_no_more_than_a_shard(monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 100)
+    rows = pa.record_batch({"text": ["some words of text"] * 50, "lang": ["en"] * 50})
+    sizes = [sum(map(len, shard.texts)) for _, shard in phrases.shards(iter([rows]))]
+    assert sizes == [25] * 10
+
+
+def test_rare_phrases_are_no_candidates_however_many_shards_there_are(spark):
+    counts = [phrases.mark_counts(np.array([7, 2**26 + 5, i + 100], np.uint64), np.array([1, 300, 1]), 20) for i in range(20)]
+    marks = phrases.frequent_marks(spark.createDataFrame(pa.Table.from_batches(counts)), 20)
+    assert np.flatnonzero(np.unpackbits(marks.view(np.uint8), bitorder="little")).tolist() == [7, 2**26 + 5]
+
+
 def test_large_numbers_stay_exact(spark, monkeypatch):
     counts = [("en", 0, "", 9 * 10**14), ("en", 1, "p", 10**13 + 7), ("en", 1, "q", 10**13 + 9), ("en", 2, "p q", 10**13 + 1)]
     monkeypatch.setattr(phrases, "count_phrases", lambda *_: spark.createDataFrame(counts, "lang string, words int, phrase string, n long"))
