@@ -19,9 +19,11 @@ a new table that takes the name of the old one. A write that fails leaves what w
 from __future__ import annotations
 
 import datetime as dt
+import math
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ ALL_TABLES = (*LOADED, "countries", "languages", "gender", *schemas.SUMMARY_TABL
 
 #: ``load_batch`` of the rows that don't come from a stream.
 DAILY = "daily"
+#: Files of different days that a task keeps open; with rows of more days, it sorts the rest.
+DAYS_AT_ONCE = "16"
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -116,11 +120,26 @@ class Warehouse:
         """Append source-shaped `rows` to a loaded table.
 
         Each row's partition is `day` when given, else the day of its time column.
-        With `rows_per_file`, rows are first clustered by day, and a day with more rows is cut
-        by a hash of the row. So a load spanning years of days writes one file for a small day
-        instead of one from every task, and no task gets all of a large day.
+        With `rows_per_file`, rows are first dealt out in ranges of about so many, by day and
+        within a day by a hash of the row. So a load spanning years of days writes one or two files for a
+        small day instead of one from every task, and no task gets more, however large a day or the load is.
         """
-        self._shaped(table, rows, day, rows_per_file).write.insertInto(self.name(table))
+        with self.side_by_side(self.spark):
+            self._shaped(table, rows, day, rows_per_file).write.insertInto(self.name(table))
+
+    @staticmethod
+    @contextmanager
+    def side_by_side(spark: SparkSession, **more: str) -> Iterator[None]:
+        """Inside it, tasks write several days side by side instead of sorting their rows by day first."""
+        settings = {"spark.sql.maxConcurrentOutputFileWriters": DAYS_AT_ONCE, **more}
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
 
     def _shaped(self, table: str, rows: DataFrame, day: dt.date | None = None, rows_per_file: int | None = None) -> DataFrame:
         """Source-shaped `rows` with the partition columns of `table`."""
@@ -128,14 +147,10 @@ class Warehouse:
         part = F.lit(day).cast("date") if day is not None else F.to_date(schemas.TIME_COLUMN[table])
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields], part.alias(schemas.LOAD_DAY))
         if rows_per_file:
-            # An explicit partition count keeps the write spread over every core:
-            # adaptive execution would otherwise coalesce a small dimension into one task
-            # that writes every day's file in turn.
-            files = out.groupBy(F.col(schemas.LOAD_DAY).alias("_day")).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
-            spread = F.pmod(F.xxhash64(*[F.col(f.name) for f in fields]), F.col("_files"))
-            parts = self.spark.sparkContext.defaultParallelism
-            out = (out.join(files, F.col(schemas.LOAD_DAY).eqNullSafe(F.col("_day")))
-                      .repartition(parts, F.col(schemas.LOAD_DAY), spread).drop("_day", "_files"))
+            # An explicit number of ranges keeps the write of a small dimension spread over every core:
+            # adaptive execution would otherwise coalesce it into one task that writes every day's file in turn.
+            parts = max(self.spark.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_file))
+            out = out.repartitionByRange(parts, F.col(schemas.LOAD_DAY), F.xxhash64(*[F.col(f.name) for f in fields]))
         return out.withColumn(schemas.LOAD_BATCH, F.lit(DAILY)) if table == "request_log" else out
 
     def put_batch(self, rows: DataFrame, batch: str) -> None:
@@ -147,13 +162,9 @@ class Warehouse:
 
         `rows` may read the table itself.
         """
-        conf, mode = rows.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"  # a streamed batch has its own session
-        before = conf.get(mode)
-        conf.set(mode, "dynamic")
-        try:
+        # A streamed batch has its own session.
+        with self.side_by_side(rows.sparkSession, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             rows.write.insertInto(self.name(table), overwrite=True)
-        finally:
-            conf.set(mode, before)
 
     def replace_days(self, table: str, rows: DataFrame, days: Iterable[dt.date | None] | None = None,
                      rows_per_file: int | None = None) -> None:

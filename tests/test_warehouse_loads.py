@@ -105,3 +105,10 @@ def test_large_day_is_cut_into_files(spark, warehouse):
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, books.collect()))
     files = wh.table("book").select(schemas.LOAD_DAY, F.input_file_name()).distinct().groupBy(schemas.LOAD_DAY).count().collect()
     assert len(files) == 2 and all(r["count"] > 1 for r in files)
+
+
+def test_tasks_of_a_large_load_get_equal_shares(spark, warehouse):
+    wh, day = warehouse(), dt.datetime(2023, 6, 3)
+    wh.append("book", rows(spark, "book", [{"uuid": f"b{i}", schemas.TIME_COLUMN["book"]: day} for i in range(400)]), rows_per_file=10)
+    files = [r["count"] for r in wh.table("book").groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) == 400 and max(files) <= 15
