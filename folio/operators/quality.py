@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions import dimensions as D
@@ -71,20 +71,22 @@ def log_quality_report(log: DataFrame, book: DataFrame, app_user: DataFrame, cou
     return report.select("issue", F.col("rows").cast("long"))
 
 
+def row_hash(columns: list[str], seed: int) -> Column:
+    """A 64-bit hash of a row; rows with nulls in different columns differ in it too."""
+    # Null columns leave a hash as it is, so where the nulls are is hashed as well.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    return F.xxhash64(F.lit(seed), nulls, *columns)
+
+
 def duplicate_request_ids(log: DataFrame) -> DataFrame:
     """Request ids delivered more than once, with the number of copies and whether all are equal.
 
-    Only ids are counted over the whole log. The other columns are compared for repeated ids
-    alone; those rows are grouped on all columns (NULLs equal), so a heavily repeated id
-    shrinks to its distinct versions on the map side.
+    Copies are compared by two 64-bit hashes of their rows, so one aggregation finds both, and
+    no row moves between machines with its texts.
     """
-    cols = log.columns
-    repeated = log.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(F.col("id").alias("_id"))
-    versions = (log.join(repeated, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
-                   .groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
-    per_id = versions.groupBy("id").agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_versions"))
-    return per_id.where(F.col("copies") >= 2).select(
-        "id", F.col("copies").cast("long"), (F.col("_versions") == 1).alias("identical"))
+    hashes = log.select("id", row_hash(log.columns, 1).alias("_one"), row_hash(log.columns, 2).alias("_two"))
+    per_id = hashes.groupBy("id").agg(F.count(F.lit(1)).alias("copies"), *(f(c).alias(f"{c}_{f.__name__}") for c in ("_one", "_two") for f in (F.min, F.max)))
+    return per_id.where("copies > 1").select("id", "copies", F.expr("_one_min = _one_max AND _two_min = _two_max").alias("identical"))
 
 
 def latest_user_version(app_user: DataFrame) -> DataFrame:

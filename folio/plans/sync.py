@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio import schemas
+from folio.operators.quality import row_hash
 from folio.plans.daily_load import refresh_summaries
 from folio.plans.warehouse import LOADED, Warehouse
 from folio.staging import Stage
@@ -39,15 +40,10 @@ def _with_day(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], day.alias(_DAY))
 
 
-def _hash(columns: list[str], seed: int) -> Column:
-    # Null columns leave a hash as it is, so where the nulls are is hashed as well.
-    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
-    return F.xxhash64(F.lit(seed), nulls, *columns).cast("decimal(20, 0)")
-
-
 def fingerprints(rows: DataFrame, columns: list[str]) -> DataFrame:
     """One row per day whose values are equal for equal bags of rows, and else almost surely not."""
-    return rows.groupBy(_DAY).agg(F.count(F.lit(1)).alias("n"), F.sum(_hash(columns, 1)).alias("one"), F.sum(_hash(columns, 2)).alias("two"))
+    total = lambda seed: F.sum(row_hash(columns, seed).cast("decimal(20, 0)"))
+    return rows.groupBy(_DAY).agg(F.count(F.lit(1)).alias("n"), total(1).alias("one"), total(2).alias("two"))
 
 
 def differing_days(source: DataFrame, held: DataFrame, columns: list[str]) -> list[dt.date | None]:

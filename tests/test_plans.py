@@ -46,6 +46,11 @@ def test_search_prefix_reaches_the_scan(spark, data_root):
     assert "StringStartsWith(url,/Search/Results?Query=)" in plan
 
 
+def test_repeated_requests_are_compared_without_moving_them(spark, data_root):
+    plan = _plan(jobs.duplicate_request_ids(spark, f"{data_root}/sf0.01"))
+    assert "HashAggregate" in plan and "Join" not in plan
+
+
 def test_warehouse_day_check_prunes_partitions(spark, tmp_path):
     import datetime as dt
     import uuid
