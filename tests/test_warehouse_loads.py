@@ -112,3 +112,11 @@ def test_tasks_of_a_large_load_get_equal_shares(spark, warehouse):
     wh.append("book", rows(spark, "book", [{"uuid": f"b{i}", schemas.TIME_COLUMN["book"]: day} for i in range(400)]), rows_per_file=10)
     files = [r["count"] for r in wh.table("book").groupBy(F.input_file_name()).count().collect()]
     assert sum(files) == 400 and max(files) <= 15
+
+
+def test_rows_of_several_days_are_written_without_sorting(spark, warehouse):
+    wh = warehouse()
+    requests(spark, DAYS).createOrReplaceTempView("arrived")
+    with wh.side_by_side(spark):
+        plan = spark.sql(f"EXPLAIN INSERT INTO {wh.name('request_log')} SELECT *, to_date(created_at), 'daily' FROM arrived").first()[0]
+    assert "WriteFiles" in plan and "Sort" not in plan
