@@ -51,6 +51,11 @@ def test_repeated_requests_are_compared_without_moving_them(spark, data_root):
     assert "HashAggregate" in plan and "Join" not in plan
 
 
+def test_searches_and_reads_are_dealt_out_by_session_only(spark, data_root):
+    plan = _plan(jobs.search_then_read_titles(spark, f"{data_root}/sf0.01"))
+    assert "hashpartitioning(session_id#" in plan and "hashpartitioning(id#" not in plan
+
+
 def test_warehouse_day_check_prunes_partitions(spark, tmp_path):
     import datetime as dt
     import uuid
