@@ -59,6 +59,9 @@ def test_classes(spark, copies):
     for r in rows:
         same = sum(key(t) == key(copies[r.doc_id]) for t in copies) - 1 if key(copies[r.doc_id]) else 0
         assert r.n_copies == same
+        near = {key(t) for t in copies if key(t) != key(copies[r.doc_id]) and len(grams(t) & grams(copies[r.doc_id]))
+                >= 0.8 * len(grams(t) | grams(copies[r.doc_id])) > 0}
+        assert r.n_links == len(near)
         others = {key(copies[i]) for i, c in enumerate(want) if c == want[r.doc_id]}
         assert (r.linked_id is not None) == (len(others) > 1)
         if r.linked_id is not None:
@@ -69,6 +72,8 @@ def test_classes(spark, copies):
 def test_thirty_edited_copies_in_small_blocks(spark, monkeypatch):
     """Each text is linked to one of its class, also when buckets and hubs are split among tasks."""
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "COMPARED", 7)
+    monkeypatch.setattr(near_duplicates, "COLUMNS", 50)
     rng = random.Random(8)
     base = " ".join(words(rng, 300))
     texts = [edited(rng, base, 2) for _ in range(30)] + [" ".join(words(rng, 300)) for _ in range(5)]
@@ -76,6 +81,7 @@ def test_thirty_edited_copies_in_small_blocks(spark, monkeypatch):
     assert [rows[i].class_id for i in range(35)] == brute_classes(texts) == [0] * 30 + list(range(30, 35))
     for i in range(35):
         assert rows[i].linked_id in (set(range(30)) - {i} if i < 30 else {None})
+    assert [rows[i].n_links for i in range(35)] == [29] * 30 + [0] * 5
 
 
 def test_one_of_each_stays(spark, copies):
