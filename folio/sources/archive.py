@@ -10,7 +10,8 @@ CSV defaults break several of these, so both sides set their options explicitly:
   marker is set to a NUL character, so only a bare empty field reads as NULL;
 * lines end with a newline; a carriage return is part of its value;
 * values may span lines, so a file cannot be split while reading; the writer leaves
-  one part file per task, which keeps the read parallel.
+  one part file per task, which keeps the read parallel. So nothing is lost by compressing
+  the files with gzip, and a log takes a fraction of the disk. Plain files are read as well.
 
 A dump is a folder of part files; a rewrite replaces the whole folder.
 """
@@ -67,7 +68,7 @@ def dump_path(root: str, table: str, day: dt.date | str) -> str:
 
 def write_dump(df: DataFrame, path: str) -> None:
     """Write `df` as a headerless CSV dump at `path`, replacing an earlier one."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(compression="gzip", **WRITE_OPTIONS).csv(path)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

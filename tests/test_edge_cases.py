@@ -113,6 +113,13 @@ def test_csv_round_trip(spark):
     assert AR.read_table_dump(spark, path, "request_log").count() == 2
 
 
+def test_dumps_take_a_fraction_of_their_text(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("id", "repeat('agent ', 20) AS user_agent").coalesce(1)
+    AR.write_dump(rows, f"{tmp_path}/dump.csv")
+    assert sum(x.stat().st_size for x in (tmp_path / "dump.csv").glob("part-*")) < 5000 * 120 / 5
+    assert AR.read_dump(spark, f"{tmp_path}/dump.csv", rows.schema).exceptAll(rows).isEmpty()
+
+
 def test_malformed_dump_fails(spark):
     folder = tempfile.mkdtemp(prefix="folio-bad-")
     with open(os.path.join(folder, "part-0.csv"), "w") as f:
