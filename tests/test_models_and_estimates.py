@@ -2,10 +2,12 @@ import datetime as dt
 from collections import defaultdict
 from urllib.parse import unquote_plus
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from folio import jobs, schemas
+from folio.functions import unread
 from folio.operators import approx as AP
 from folio.operators import graph as G
 from folio.operators import models as M
@@ -100,6 +102,23 @@ def test_recommendations_are_unread_and_complete(spark, data_root):
         assert sorted(per_client.get(c, [])) == list(range(1, min(10, unread) + 1))
 
 
+@pytest.mark.parametrize("n,books_in_task", [(3, 10**6), (10, 40)])
+def test_best_unread_books_equal_a_comparison_of_all(spark, monkeypatch, n, books_in_task):
+    """Also with tiles of a few books, ties, and readers who have read nearly all."""
+    monkeypatch.setattr(unread, "BOOKS_IN_TASK", books_in_task)
+    monkeypatch.setattr(unread, "BOOKS_AT_ONCE", 16)
+    rng = np.random.default_rng(3)
+    readers, books = rng.integers(-3, 4, (70, 4)) / 2, rng.integers(-3, 4, (150, 4)) * rng.integers(0, 3, (150, 1)) / 2
+    read = [sorted(rng.choice(150, size, replace=False).tolist()) for size in rng.choice([0, 5, 145, 150], 70)]
+    tables = [spark.createDataFrame([(u, x.tolist(), r) for u, (x, r) in enumerate(zip(readers, read))], "_u int, features array<float>, _read array<int>"),
+              spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(books)], "_i int, features array<float>")]
+    found = defaultdict(list)
+    for r in unread.top_unread(*tables, n).collect():
+        found[r._u].append((-r.score, r._i))
+    for u, x in enumerate(readers):
+        assert sorted(found[u])[:n] == sorted((-float(x @ v), i) for i, v in enumerate(books) if i not in read[u])[:n]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approx_estimates_within_bounds(spark, data_root, scale):
     d = f"{data_root}/{scale}"
