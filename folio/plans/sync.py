@@ -53,9 +53,14 @@ def differing_days(source: DataFrame, held: DataFrame, columns: list[str]) -> li
 
 
 def bag_difference(source: DataFrame, held: DataFrame, columns: list[str]) -> DataFrame:
-    """Per day, how many copies of rows `held` lacks (rows_added) and has too many (rows_removed)."""
-    signed = source.withColumn("_n", F.lit(1)).unionByName(held.withColumn("_n", F.lit(-1)))
-    copies = signed.groupBy(_DAY, *columns).agg(F.sum("_n").alias("_n")).where("_n != 0")
+    """Per day, how many copies of rows `held` lacks (rows_added) and has too many (rows_removed).
+
+    Rows are told apart by two 64-bit hashes. These are dealt out before they are counted, so what
+    a task keeps in memory depends neither on the length of rows nor on how many a file holds.
+    """
+    hashes = lambda rows, n: rows.select(_DAY, row_hash(columns, 1).alias("_one"), row_hash(columns, 2).alias("_two"), F.lit(n).alias("_n"))
+    signed = hashes(source, 1).unionByName(hashes(held, -1)).repartition("_one")
+    copies = signed.groupBy(_DAY, "_one", "_two").agg(F.sum("_n").alias("_n")).where("_n != 0")
     return copies.groupBy(_DAY).agg(F.sum(F.greatest("_n", F.lit(0))).alias("rows_added"), F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("rows_removed"))
 
 

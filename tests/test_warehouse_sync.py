@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from folio import schemas
 from folio.plans import daily_load
-from folio.plans.sync import warehouse_sync
+from folio.plans.sync import bag_difference, warehouse_sync
 from folio.plans.warehouse import LOADED
 from folio.sources import archive
 from tests.test_warehouse_loads import DAYS, requests, rows, warehouse
@@ -57,6 +57,17 @@ def test_nulls_and_their_places_count(spark, warehouse):
     assert [tuple(r) for r in warehouse_sync(spark, wh, new).collect()] == [("book", None, 1, 1)]
 
 
+def test_bags_are_compared_without_keeping_whole_rows(spark):
+    day = lambda found: spark.createDataFrame([(AT.date(), *r) for r in found], "_day date, url string, country string")
+    new, held = [("a", None)] * 3 + [("b", "x"), (None, "a")], [("a", None), ("b", "y"), ("b", "x")]
+    found = bag_difference(day(new), day(held), ["url", "country"])
+    more, fewer = Counter(new) - Counter(held), Counter(held) - Counter(new)
+    assert [tuple(r) for r in found.collect()] == [(AT.date(), more.total(), fewer.total())]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate(keys=" in line]
+    assert grouped and not any("url" in line for line in grouped)
+
+
 def test_failed_write_leaves_the_table(spark, warehouse, tmp_path):
     wh = warehouse()
     books = rows(spark, "book", [{"uuid": f"b{i}", "createtime": AT + dt.timedelta(i)} for i in range(9)])
