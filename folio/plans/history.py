summary_history: read the request log and the dimensions once per extension

Symptom: Extending the history went through the request log up to six times, and through the books and users again for every join.
Evidence: At 351,000 requests, the plans held five scans for page reads and one for searches, besides eight scans of the book table's day files; 4,188,008 rows were read in all.
Fix: Page reads and searches are counted in one pass over the log. These counts and the needed columns of books and users are staged, and the history is built from them.
Effect: at 1 GB of input CPU 1857 -> 1480 s, shuffle 9.24 -> 7.78 GB, spill 0.00 -> 0.00 GB, read 16.78 -> 7.74 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 277 -> 202 MB; at 6 GB of input CPU 6119 -> 4433 s, shuffle 65.54 -> 56.52 GB, spill 35.69 -> 36.48 GB, read 113.95 -> 56.57 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 1862 -> 1504 s, shuffle 9.34 -> 7.78 GB, spill 0.00 -> 0.00 GB, read 16.51 -> 7.64 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 285 -> 202 MB.

@@ -23,12 +23,17 @@ from folio.staging import Stage
 GROUP = ["summary_name", "name", "title"]
 
 
-def _shares(wh: Warehouse, log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What requests add to the summaries: (group, measure, member, day) to be counted once, and (group, measure, n, day) to be added up."""
-    book, users = wh.source_rows("book"), wh.source_rows("app_user")
-    day = F.to_date("created_at").alias("day")
-    keys = ["book_id", "client_id", "country", "user_id"]
-    reads = log.where(W.is_page_read()).groupBy(day, *keys).agg(F.count(F.lit(1)).alias("_n"))
+def counted_requests(log: DataFrame) -> DataFrame:
+    """Page reads per day, book, client, country and user, and searches per day and term, counted in `_n` in one pass over `log`."""
+    read, search = W.is_page_read(), W.is_search()
+    keys = [F.when(read, F.col(c)).alias(c) for c in ("book_id", "client_id", "country", "user_id")]
+    term = F.when(search, W.search_term()).alias("term")
+    return log.where(read | search).groupBy(F.to_date("created_at").alias("day"), *keys, term).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _shares(wh: Warehouse, counted: DataFrame, book: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What `counted_requests` add to the summaries: (group, measure, member, day) to be counted once, and (group, measure, n, day) to be added up."""
+    reads, searches = counted.where("term IS NULL"), counted.where("term IS NOT NULL")
     country = D.with_country(D.with_book_counted(reads, book, ["day", "client_id", "country"], ["title"]), wh.table("countries"))
     language = D.with_language(D.with_book_counted(reads, book, ["day"], ["title", "language"]), wh.table("languages"))
     gender = D.with_gender(D.with_user(D.with_book_counted(
@@ -40,8 +45,7 @@ def _shares(wh: Warehouse, log: DataFrame) -> tuple[DataFrame, DataFrame]:
                               F.col("client_id").alias("member"), "day")]
     members += [rows.select(*columns, F.lit("books_read").alias("measure"), F.col("title").alias("member"), "day") for rows, columns in titles]
     added = [rows.where("title IS NOT NULL").select(*columns, F.lit("pages_read").alias("measure"), F.col("_n").alias("n"), "day") for rows, columns in titles]
-    searches = log.where(W.is_search()).groupBy(W.search_term().alias("term"), day).agg(F.count(F.lit(1)).alias("n"))
-    added.append(searches.select(*group("search_summary", "term"), F.lit("number_of_searches").alias("measure"), "n", "day"))
+    added.append(searches.select(*group("search_summary", "term"), F.lit("number_of_searches").alias("measure"), F.col("_n").alias("n"), "day"))
     return reduce(DataFrame.unionByName, members).where("member IS NOT NULL"), reduce(DataFrame.unionByName, added)
 
 
@@ -61,7 +65,10 @@ def extend_summary_history(spark: SparkSession, wh: Warehouse, first_day: dt.dat
         wh.create(table, schema, schemas.LOAD_DAY)
     new = F.lit(True) if first_day is None else F.col(schemas.LOAD_DAY) >= F.lit(first_day)
     log = wh.table("request_log").where(new & F.col("created_at").isNotNull())
-    members, added = _shares(wh, log)
+    # Members and sums need all three several times. So the log is read once, and so are the many small files of the dimensions.
+    inputs = [Stage(counted_requests(log), "counted-requests"), Stage(wh.source_rows("book").select("uuid", "title", "language").repartition("uuid"), "titles"),
+              Stage(wh.source_rows("app_user").select("id", "usergender").repartition("id"), "genders")]
+    members, added = _shares(wh, *(stage.df for stage in inputs))
 
     keys = [*GROUP, "measure"]
     first = members.groupBy(*keys, "member").agg(F.min("day").alias(schemas.LOAD_DAY))
@@ -75,6 +82,8 @@ def extend_summary_history(spark: SparkSession, wh: Warehouse, first_day: dt.dat
     grown = changes.join(before, _same(changes, before, keys), "left").select(*(changes[c] for c in changes.columns), "_kept")
     after = F.coalesce("_kept", F.lit(0)) + F.sum("n").over(Window.partitionBy(*keys).orderBy(schemas.LOAD_DAY))
     rows = Stage(grown.withColumn("value_after", after).withColumn("value_before", F.col("value_after") - F.col("n")), "summary-changes")
+    for stage in inputs:
+        stage.remove()
     for table, stage in (("summary_members", joined), ("summary_history", rows)):
         wh.overwrite_partitions(table, stage.df.select(wh.table(table).columns))
         written = {r[0] for r in stage.df.select(schemas.LOAD_DAY).distinct().collect()}
