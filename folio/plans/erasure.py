@@ -20,7 +20,7 @@ from folio.functions.dimensions import sized
 from folio.plans.daily_load import DUMPS_AT_ONCE, refresh_summaries
 from folio.plans.warehouse import Warehouse
 from folio.sources import archive as AR
-from folio.staging import remove_own, shared_folder
+from folio.staging import Stage, remove_own, shared_folder
 
 #: The column that names a registered user in each table.
 USER_COLUMN = {"app_user": "id", "request_log": "user_id"}
@@ -37,7 +37,7 @@ _LISTED = "_listed"
 
 def _with_listed(rows: DataFrame, table: str, users: DataFrame) -> DataFrame:
     """`rows` with a column that is true where they belong to one of `users`."""
-    marked = rows.join(sized(users), F.col(USER_COLUMN[table]) == F.col("_user"), "left")
+    marked = rows.join(users, F.col(USER_COLUMN[table]) == F.col("_user"), "left")
     return marked.withColumn(_LISTED, F.col("_user").isNotNull()).drop("_user")
 
 
@@ -105,7 +105,9 @@ def erase_users(spark: SparkSession, wh: Warehouse, user_ids: DataFrame, archive
     user_id; ids are compared exactly, and NULL names nobody. Returns how many rows went from
     each store and table and how many are left. With the same users again, nothing goes.
     """
-    users = user_ids.select(F.col(user_ids.columns[0]).alias("_user")).where("_user IS NOT NULL").distinct()
+    # Every store and dump is compared with the list, which may be costly to compute.
+    listed = Stage(user_ids.select(F.col(user_ids.columns[0]).alias("_user")).where("_user IS NOT NULL").distinct(), "erased-users")
+    users = sized(listed.df)
     rows = []
     spare = _spare(spark, archive_root)
     for table in USER_COLUMN:
@@ -114,5 +116,6 @@ def erase_users(spark: SparkSession, wh: Warehouse, user_ids: DataFrame, archive
         rows.append(("archive", table, *erase_from_dumps(spark, table, dumps, users)))
     rows.append(("snapshot", "app_user", *erase_from_dumps(spark, "app_user", {"": (snapshot, _spare(spark, snapshot))}, users)))
     rows += [("warehouse", table, *erase_from_warehouse(wh, table, users)) for table in USER_COLUMN]
+    listed.remove()
     refresh_summaries(spark, wh)
     return spark.createDataFrame(rows, ERASED)

@@ -52,6 +52,13 @@ def test_users_go_everywhere_and_untouched_files_stay(spark, stores):
     assert {r.rows_removed for r in again} == {0} and {(r.store, r.table_name): r.rows_left for r in again} == {k: v[1] for k, v in found.items()}
 
 
+def test_the_list_may_come_from_the_tables_that_lose_rows(spark, stores):
+    tables, wh, root, snapshot = stores
+    erase_users(spark, wh, wh.source_rows("app_user").where("age < 3").select("id"), root, snapshot)
+    for name, table in tables.items():
+        assert bag(wh.source_rows(name)) == bag(table, ("u1",))
+
+
 def test_interrupted_run_is_completed_by_the_next(spark, stores, monkeypatch):
     tables, wh, root, snapshot = stores
     ids, write = spark.createDataFrame([("u2",)], "id string"), archive.write_dump
